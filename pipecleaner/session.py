@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -28,7 +28,10 @@ def build_session(
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
+    if master and master.startswith("local"):
+        conf["spark.driver.memory"] = "16g"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -53,3 +56,16 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         current = fallback
     return current
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used where a shared intermediate feeds several branches: the written
+    copy cuts the lineage, so later plans stay small and a lost executor
+    re-reads the copy instead of recomputing everything before it.
+    """
+    import tempfile
+
+    checkpoint_dir(df.sparkSession, fallback=tempfile.mkdtemp(prefix="pipecleaner-checkpoint-"))
+    return df.checkpoint(eager=True)
