@@ -7,6 +7,12 @@ of the global order and numbers its rows locally (the position that
 ``monotonically_increasing_id`` encodes).  A tiny table with one row per
 (task, group) run gives each run the number of rows of its group in earlier
 tasks, and the rank is that offset plus the local position.
+
+The numbered rows are written once (``materialize``) before the offsets are
+derived: range bounds are sampled with a seed tied to the RDD, so two
+separately executed copies of the same range exchange may cut the order at
+different places, and the offsets must come from the very rows they are
+added to.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipecleaner.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -40,6 +48,7 @@ def rank_within(
         .withColumn("_task", F.shiftright(F.col("_mid"), _ROW_BITS))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_task"), _ROW_BITS))
     )
+    ranged = materialize(ranged)
     runs = ranged.groupBy("_task", *group_cols).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_n")
     )

@@ -65,7 +65,7 @@ def _identity(m: Column) -> Column:
 
 def _apply(fn: Column, a: Column) -> Column:
     """Follow one summary from the (state, count) pair ``a``."""
-    hop = fn.getItem(a["st"])
+    hop = fn[a["st"]]
     return F.struct(hop["st"].alias("st"), (a["c"] + hop["c"]).alias("c"))
 
 
@@ -171,7 +171,7 @@ def fsm_scan(
 
     joined = level0.join(entries.withColumnRenamed("_i", "_b"), on=[*keys, "_b"], how="inner")
     start = F.struct(F.col("_st").alias("st"), F.col("_c").alias("c"))
-    exit_state = F.col("_fn").getItem(F.col("_st"))["st"]
+    exit_state = F.col("_fn")[F.col("_st")]["st"]
     per_item = joined.select(
         *keys,
         "_b",
