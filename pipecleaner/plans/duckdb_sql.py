@@ -8,7 +8,12 @@ is linear, so the direct patterns are used here.
 
 from __future__ import annotations
 
-from pipecleaner.functions.text import ENTITY_REPLACEMENTS, PUNCTUATION_REPLACEMENTS
+from pipecleaner.functions.text import (
+    ASCII_EDGE_WHITESPACE,
+    ENTITY_REPLACEMENTS,
+    PUNCTUATION_REPLACEMENTS,
+    UNICODE_WHITE_SPACE_CHARS,
+)
 
 # Unicode White_Space in RE2 syntax.
 _RE2_WHITE_SPACE = (
@@ -21,21 +26,61 @@ def _lit(s: str) -> str:
     return "'" + s.replace("'", "''") + "'"
 
 
-def scrub_sql(x: str) -> str:
-    """The ten scrub steps as one nested DuckDB expression over ``x``."""
-    s = f"coalesce({x}, '')"
+def _chars(text: str) -> str:
+    return " || ".join(f"chr({ord(c)})" for c in text)
+
+
+def _fill(s: str) -> str:
+    return f"coalesce({s}, '')"
+
+
+def _entities(s: str) -> str:
     for entity, text in ENTITY_REPLACEMENTS:
         s = f"replace({s}, {_lit(entity)}, {_lit(text)})"
-    s = f"regexp_replace({s}, '<[bB][rR][{_RE2_WHITE_SPACE}]*/?>', {_LF}, 'g')"
-    s = f"regexp_replace({s}, '<[^>]+>', '', 'g')"
+    return s
+
+
+def _br(s: str) -> str:
+    return f"regexp_replace({s}, '<[bB][rR][{_RE2_WHITE_SPACE}]*/?>', {_LF}, 'g')"
+
+
+def _tags(s: str) -> str:
+    return f"regexp_replace({s}, '<[^>]+>', '', 'g')"
+
+
+def _punct(s: str) -> str:
     for src, dst in PUNCTUATION_REPLACEMENTS:
         s = f"replace({s}, {_lit(src)}, {_lit(dst)})"
-    s = f"regexp_replace({s}, '[^\\x00-\\x7F]+', '', 'g')"
-    s = f"regexp_replace({s}, '\\r\\n|\\r', {_LF}, 'g')"
+    return s
+
+
+def _ascii(s: str) -> str:
+    return f"regexp_replace({s}, '[^\\x00-\\x7F]+', '', 'g')"
+
+
+def _newlines(s: str) -> str:
+    return f"regexp_replace({s}, '\\r\\n|\\r', {_LF}, 'g')"
+
+
+def _line_edges(s: str) -> str:
     s = f"regexp_replace({s}, '[ \\t]+\\n', {_LF}, 'g')"
-    s = f"regexp_replace({s}, '\\n[ \\t]+', {_LF}, 'g')"
-    s = f"regexp_replace({s}, '\\n{{3,}}', {_LF} || {_LF}, 'g')"
-    return f"trim({s}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+    return f"regexp_replace({s}, '\\n[ \\t]+', {_LF}, 'g')"
+
+
+def _blank_lines(s: str) -> str:
+    return f"regexp_replace({s}, '\\n{{3,}}', {_LF} || {_LF}, 'g')"
+
+
+def _edges(s: str) -> str:
+    return f"trim({s}, {_chars(UNICODE_WHITE_SPACE_CHARS)})"
+
+
+def scrub_sql(x: str) -> str:
+    """The ten scrub steps as one nested DuckDB expression over ``x``."""
+    s = x
+    for step in (_fill, _entities, _br, _tags, _punct, _ascii, _newlines, _line_edges, _blank_lines):
+        s = step(s)
+    return f"trim({s}, {_chars(ASCII_EDGE_WHITESPACE)})"
 
 
 _S = scrub_sql
@@ -173,3 +218,85 @@ CLEANED_DEFINITIONS_SQL = _CLEAN_DEFINITIONS
 KEYED_LINK_TYPES_SQL = f"""
 SELECT dataset, ability_id, type FROM ({_CLEAN_LINKS}) WHERE ability_id <> ''
 """
+
+
+_RULE_TEXT = """
+  SELECT name AS raw FROM abilities UNION SELECT description FROM abilities
+  UNION SELECT name FROM unit_abilities UNION SELECT description FROM unit_abilities
+"""
+
+
+def _step_report(step) -> str:
+    return f"SELECT raw, {step('raw')} AS result FROM ({_RULE_TEXT})"
+
+
+FILLED_RULE_TEXT_SQL = _step_report(_fill)
+DECODED_ENTITIES_SQL = _step_report(_entities)
+BREAKS_AS_NEWLINES_SQL = _step_report(_br)
+TAGS_STRIPPED_SQL = _step_report(_tags)
+PUNCTUATION_NORMALIZED_SQL = _step_report(_punct)
+NON_ASCII_STRIPPED_SQL = _step_report(_ascii)
+NEWLINES_NORMALIZED_SQL = _step_report(_newlines)
+LINE_EDGES_TRIMMED_SQL = _step_report(_line_edges)
+BLANK_LINES_COLLAPSED_SQL = _step_report(_blank_lines)
+EDGES_TRIMMED_SQL = _step_report(_edges)
+
+CURRENT_DELIVERIES_SQL = """
+WITH a AS (SELECT dataset, batch_id, timezone('UTC', min(received_at)) AS arrived_at
+           FROM export_lines GROUP BY dataset, batch_id)
+SELECT dataset, arg_max(batch_id, (arrived_at, batch_id)) AS batch_id, max(arrived_at) AS arrived_at,
+       count(*) AS deliveries
+FROM a GROUP BY dataset
+"""
+
+MANIFEST_RUN_TIMES_SQL = """
+SELECT run_id, strftime(timezone('UTC', written_at), '%Y-%m-%d %H:%M:%S') AS run_time FROM sync_manifests
+"""
+
+STORED_SYNC_STATE_SQL = """
+WITH r AS (
+  SELECT dataset, written_at, run_id,
+         CASE WHEN json_type(manifest, '$.source_version') = 'VARCHAR'
+              THEN json_extract_string(manifest, '$.source_version') END AS sv,
+         CASE WHEN json_type(manifest, '$.last_sync_run') = 'VARCHAR'
+              THEN json_extract_string(manifest, '$.last_sync_run') END AS lr
+  FROM sync_manifests WHERE json_valid(manifest) AND json_type(manifest) = 'OBJECT'
+),
+n AS (SELECT dataset, arg_max(sv, (written_at, run_id)) AS sv, arg_max(lr, (written_at, run_id)) AS lr,
+             true AS has FROM r GROUP BY dataset),
+d AS (SELECT dataset FROM export_lines UNION SELECT dataset FROM sync_manifests)
+SELECT d.dataset,
+       CASE WHEN n.has THEN coalesce(n.sv, '0000-00-00 00:00:00') ELSE '0000-00-00 00:00:00' END AS source_version,
+       CASE WHEN n.has THEN coalesce(n.lr, '') ELSE '' END AS last_sync_run
+FROM d LEFT JOIN n USING (dataset)
+"""
+
+GENERATED_ID_TEXT_SQL = f"""
+SELECT dataset, rank, CAST(111000000 + rank AS VARCHAR) AS id FROM (
+  SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY name, description, type) AS rank
+  FROM (SELECT DISTINCT dataset, name, description, type FROM ({_CLEAN_LINKS}) WHERE ability_id = '')
+)
+"""
+
+INLINE_GROUPS_WITH_EMPTY_FACTIONS_SQL = f"""
+SELECT DISTINCT dataset, name, description, type, CAST([] AS VARCHAR[]) AS faction_ids
+FROM ({_CLEAN_LINKS}) WHERE ability_id = ''
+"""
+
+DEFINITION_LINK_PAIRS_SQL = f"""
+WITH g AS ({NESTED_DEFINITIONS_SQL}), l AS ({_CLEAN_LINKS})
+SELECT g.dataset, g.id, g.name, g.description, g.faction_ids, l.type
+FROM g JOIN l ON g.dataset = l.dataset AND g.id = l.ability_id WHERE l.ability_id <> ''
+"""
+
+CATALOG_CANDIDATES_SQL = f"""
+SELECT dataset, id, name, description, type, faction_ids FROM ({DEFINITION_LINK_PAIRS_SQL})
+UNION ALL
+SELECT dataset, id, name, description, type, faction_ids FROM ({GENERATED_ENTITIES_SQL})
+"""
+
+ID_COLLISIONS_SQL = f"""
+WITH g AS ({GENERATED_ENTITIES_SQL}), d AS ({_CLEAN_DEFINITIONS})
+SELECT dataset, id, name AS generated_name FROM g
+WHERE EXISTS (SELECT 1 FROM d WHERE d.dataset = g.dataset AND d.id = g.id)
+"""
