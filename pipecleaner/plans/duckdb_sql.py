@@ -300,3 +300,10 @@ WITH g AS ({GENERATED_ENTITIES_SQL}), d AS ({_CLEAN_DEFINITIONS})
 SELECT dataset, id, name AS generated_name FROM g
 WHERE EXISTS (SELECT 1 FROM d WHERE d.dataset = g.dataset AND d.id = g.id)
 """
+
+LINE_NUMBER_GAPS_SQL = """
+WITH p AS (SELECT batch_id, file_name, line_no, count(*) AS n FROM export_lines GROUP BY ALL)
+SELECT batch_id, file_name, count(*) AS distinct_lines, CAST(max(line_no) AS INTEGER) AS max_line_no,
+       max(line_no) + 1 - count(*) AS missing_lines, sum(n - 1) AS copies
+FROM p GROUP BY batch_id, file_name
+"""

@@ -235,3 +235,27 @@ def manifest_run_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each manifest write's time as the state file's whole-second text."""
     m = read_table(spark, folder, MANIFESTS_TABLE)
     return m.select("run_id", format_run_time(F.col("written_at")).alias("run_time"))
+
+
+def line_number_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: line numbers seen, missing and re-sent.
+
+    A file's text is its lines in ``line_no`` order, so a missing line
+    number silently joins its neighbours; re-sent copies are harmless but
+    show a flaky transfer.  ``missing_lines`` counts numbers absent between
+    0 and the highest one; ``copies`` counts rows beyond the first per line.
+    """
+    lines = _lines(spark, folder)
+    per_line = lines.groupBy(*rp.FILE_KEY, "line_no").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = per_line.groupBy(*rp.FILE_KEY).agg(
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.max("line_no").alias("max_line_no"),
+        F.sum(F.col("_n") - 1).alias("copies"),
+    )
+    return per_file.select(
+        *rp.FILE_KEY,
+        F.col("distinct_lines").cast("long"),
+        F.col("max_line_no").cast("int"),
+        (F.col("max_line_no") + 1 - F.col("distinct_lines")).cast("long").alias("missing_lines"),
+        F.col("copies").cast("long"),
+    )
