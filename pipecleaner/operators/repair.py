@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_text
 from pipecleaner.session import materialize
-from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_scan
+from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fanouts_for, fsm_scan
 
 FILE_KEY = ("batch_id", "file_name")
 MARKER_FILE = "Last_update.csv"
@@ -118,15 +118,20 @@ def _repair_step(state: Column, it: Column) -> tuple[Column, Column]:
 
 
 def reassemble_records(
-    lines: DataFrame, expected: DataFrame | None = None, fanouts: Sequence[int] = DEFAULT_FANOUTS
+    lines: DataFrame, expected: DataFrame | None = None, fanouts: Sequence[int] | None = None
 ) -> DataFrame:
     """Rejoin broken records; one row per record, record 0 being the header.
 
     ``lines`` are logical lines (``scan_lines``).  ``expected`` optionally
     overrides the inferred pipe count per file (columns ``batch_id,
     file_name, expected``).  Returns ``batch_id, dataset, file_name,
-    record_no, first_pos, last_pos, text``.
+    record_no, first_pos, last_pos, text``.  ``fanouts`` sets the scan's
+    block sizes; by default they follow the longest file (one small
+    aggregate over ``lines``).
     """
+    if fanouts is None:
+        longest = lines.agg(F.max("pos").alias("m")).first()["m"] or 0
+        fanouts = fanouts_for(int(longest) + 1)
     shaped = line_shape(lines)
     if expected is None:
         expected = infer_delimiter_count(shaped)
@@ -216,7 +221,7 @@ def clean_cells(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("cells", F.transform("cells", lambda c: scrub_text(c)))
 
 
-def read_export(export_lines: DataFrame, fanouts: Sequence[int] = DEFAULT_FANOUTS) -> DataFrame:
+def read_export(export_lines: DataFrame, fanouts: Sequence[int] | None = None) -> DataFrame:
     """Repaired, parsed and scrubbed data records of every export file.
 
     The version marker file is not a table and is skipped.  Returns

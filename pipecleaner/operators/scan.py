@@ -34,6 +34,28 @@ Step = Callable[[Column, Column], tuple[Column, Column]]
 DEFAULT_BLOCK = 1 << 16
 DEFAULT_FANOUTS = (64, 1024, 1024)
 
+# The per-key sequential pass at the top runs over at most this many summaries.
+TOP_LIMIT = 1024
+
+
+def fanouts_for(max_elements: int, fanouts: Sequence[int] = DEFAULT_FANOUTS) -> tuple[int, ...]:
+    """The fewest levels of ``fanouts`` that leave at most TOP_LIMIT summaries per key.
+
+    Small inputs then pay for one level only; a key with billions of
+    elements still gets every level it needs.
+    """
+    chosen: list[int] = []
+    span = 1
+    for f in fanouts:
+        chosen.append(f)
+        span *= f
+        if max_elements <= span * TOP_LIMIT:
+            return tuple(chosen)
+    while max_elements > span * TOP_LIMIT:
+        chosen.append(fanouts[-1])
+        span *= fanouts[-1]
+    return tuple(chosen)
+
 
 def exclusive_prefix_sum(
     df: DataFrame,

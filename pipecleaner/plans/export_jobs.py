@@ -19,7 +19,6 @@ from pipecleaner.operators import deliveries as dl
 from pipecleaner.operators import repair as rp
 from pipecleaner.operators import sync_state as ss
 from pipecleaner.operators import tables as tb
-from pipecleaner.operators.scan import DEFAULT_FANOUTS
 from pipecleaner.session import materialize
 from pipecleaner.sources.tables import read_table
 
@@ -38,9 +37,9 @@ class ExportRead:
     different, so Spark would otherwise recompute it for every consumer.
     """
 
-    def __init__(self, export_lines: DataFrame, fanouts: Sequence[int] = DEFAULT_FANOUTS):
+    def __init__(self, export_lines: DataFrame, fanouts: Sequence[int] | None = None):
         self.export_lines = export_lines
-        self.fanouts = tuple(fanouts)
+        self.fanouts = tuple(fanouts) if fanouts else None
 
     @cached_property
     def lines(self) -> DataFrame:
