@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_text
 from pipecleaner.session import materialize
-from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fanouts_for, fsm_scan
+from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fanouts_for, fsm_scan_blocks
 
 FILE_KEY = ("batch_id", "file_name")
 MARKER_FILE = "Last_update.csv"
@@ -147,22 +147,62 @@ def reassemble_records(
         F.col("pipes").alias("k"), F.col("ends_with_pipe").alias("f"), F.col("expected").alias("e"),
         "pos", "line",
     )
-    scanned = fsm_scan(
-        body, ["batch_id", "dataset", "file_name"], "_i", "_m", ["k", "f", "e", "pos", "line"], _repair_step,
-        fanouts=fanouts,
+    keys = ["batch_id", "dataset", "file_name"]
+    blocks = fsm_scan_blocks(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line"], _repair_step, fanouts=fanouts)
+    frags = blocks.select(*keys, F.explode(_fragments(F.col("elements"))).alias("_g")).select(*keys, "_g.*")
+    # A fragment that starts its record and ends where the record closes is
+    # a whole record; only fragments cut by a block edge are shuffled.
+    whole = F.col("opens") & F.col("closes")
+    complete = frags.where(whole).select(*keys, "record_no", "first_pos", "last_pos", "text")
+    pieces = frags.where(~whole).groupBy(*keys, "record_no").agg(
+        F.min("first_pos").alias("first_pos"),
+        F.max("last_pos").alias("last_pos"),
+        F.array_sort(F.collect_list(F.struct("first_pos", "text"))).alias("_parts"),
     )
-    starts = F.when(F.col("state_before") == 0, 1).otherwise(0)
-    tagged = scanned.withColumn("record_no", (F.col("events_before") + starts).cast("int"))
-    records = tagged.groupBy("batch_id", "dataset", "file_name", "record_no").agg(
-        F.min("pos").alias("first_pos"),
-        F.max("pos").alias("last_pos"),
-        F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("_parts"),
+    merged = pieces.select(
+        *keys, "record_no", "first_pos", "last_pos",
+        F.array_join(F.transform("_parts", lambda x: x["text"]), "").alias("text"),
     )
-    records = records.select(
-        "batch_id", "dataset", "file_name", "record_no", "first_pos", "last_pos",
-        F.array_join(F.transform("_parts", lambda x: x["line"]), "").alias("text"),
+    return header.unionByName(complete).unionByName(merged)
+
+
+_FRAGMENT = "struct<record_no:int,first_pos:int,last_pos:int,text:string,opens:boolean,closes:boolean>"
+
+
+def _fragments(elements: Column) -> Column:
+    """Cut a block's scanned lines into per-record fragments.
+
+    Consecutive lines with the same record number form one fragment;
+    ``opens`` says the fragment holds its record's first line and
+    ``closes`` that its last line closes the record.
+    """
+    def frag(z: Column, rec: Column, opens: Column, closes: Column) -> Column:
+        return F.struct(
+            rec.alias("record_no"), z["it"]["pos"].alias("first_pos"), z["it"]["pos"].alias("last_pos"),
+            z["it"]["line"].alias("text"), opens.alias("opens"), closes.alias("closes"),
+        ).cast(_FRAGMENT)
+
+    def advance(acc: Column, z: Column) -> Column:
+        st = z["en"]["st"]
+        opens = st == 0
+        rec = (z["en"]["c"] + F.when(opens, 1).otherwise(0)).cast("int")
+        closes = _repair_step(st, z["it"])[0] == 0
+        cur = acc["cur"]
+        fresh = cur.isNull() | (cur["record_no"] != rec)
+        grown = F.struct(
+            cur["record_no"].alias("record_no"), cur["first_pos"].alias("first_pos"),
+            z["it"]["pos"].alias("last_pos"), F.concat(cur["text"], z["it"]["line"]).alias("text"),
+            cur["opens"].alias("opens"), closes.alias("closes"),
+        ).cast(_FRAGMENT)
+        out = F.when(fresh & cur.isNotNull(), F.concat(acc["out"], F.array(cur))).otherwise(acc["out"])
+        return F.struct(out.alias("out"), F.when(fresh, frag(z, rec, opens, closes)).otherwise(grown).alias("cur"))
+
+    init = F.struct(
+        F.array().cast(f"array<{_FRAGMENT}>").alias("out"), F.lit(None).cast(_FRAGMENT).alias("cur")
+    )
+    return F.aggregate(
+        elements, init, advance, lambda acc: F.concat(acc["out"], F.array(acc["cur"]))
     )
-    return header.unionByName(records)
 
 
 def strip_terminator_text(c: Column) -> Column:

@@ -122,7 +122,7 @@ def _entries(children: Column, start: Column, follow: Callable[[Column, Column],
     return F.aggregate(children, init, advance)["out"]
 
 
-def fsm_scan(
+def fsm_scan_blocks(
     elements: DataFrame,
     keys: Sequence[str],
     order_col: str,
@@ -133,7 +133,7 @@ def fsm_scan(
     fanouts: Sequence[int] = DEFAULT_FANOUTS,
     persist: bool = True,
 ) -> DataFrame:
-    """Run a state machine along ``order_col`` within each key.
+    """Run a state machine along ``order_col`` within each key, one row per block.
 
     ``elements`` has one row per element: the key columns, an integer
     ``order_col`` (unique within the key), ``states_col`` (the number of
@@ -141,9 +141,10 @@ def fsm_scan(
     columns that ``step`` reads from the element struct.  States are
     ``0 .. states - 1``.
 
-    Returns the elements with ``state_before`` (int) and ``events_before``
-    (long: events emitted by all earlier elements of the key, starting from
-    ``initial_state``) and ``exit_state`` of the element's lowest-level block.
+    Returns one row per lowest-level block: the keys, ``block``,
+    ``exit_state`` and ``elements``, the block's elements in order, each a
+    struct of ``it`` (``i`` = the order value, plus the payload) and ``en``
+    (``st`` = state before the element, ``c`` = events before it).
     """
     keys = list(keys)
     payload = list(payload_cols)
@@ -194,21 +195,42 @@ def fsm_scan(
     joined = level0.join(entries.withColumnRenamed("_i", "_b"), on=[*keys, "_b"], how="inner")
     start = F.struct(F.col("_st").alias("st"), F.col("_c").alias("c"))
     exit_state = F.col("_fn")[F.col("_st")]["st"]
-    per_item = joined.select(
+    return joined.select(
         *keys,
-        "_b",
+        F.col("_b").alias("block"),
         exit_state.alias("exit_state"),
         F.zip_with(
             F.col("_items"), _entries(F.col("_items"), start, follow_item), lambda a, b: F.struct(a.alias("it"), b.alias("en"))
-        ).alias("_z"),
+        ).alias("elements"),
     )
-    out = per_item.select(*keys, "_b", "exit_state", F.explode("_z").alias("_z"))
+
+
+def fsm_scan(
+    elements: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    states_col: str,
+    payload_cols: Sequence[str],
+    step: Step,
+    initial_state: int = 0,
+    fanouts: Sequence[int] = DEFAULT_FANOUTS,
+    persist: bool = True,
+) -> DataFrame:
+    """Run a state machine along ``order_col`` within each key, one row per element.
+
+    Returns the elements with ``state_before`` (int), ``events_before``
+    (long: events emitted by all earlier elements of the key, starting from
+    ``initial_state``), ``block`` and the block's ``exit_state``.  See
+    :func:`fsm_scan_blocks` for the arguments.
+    """
+    blocks = fsm_scan_blocks(elements, keys, order_col, states_col, payload_cols, step, initial_state, fanouts, persist)
+    out = blocks.select(*keys, "block", "exit_state", F.explode("elements").alias("_z"))
     return out.select(
         *keys,
         F.col("_z.it.i").alias(order_col),
-        *[F.col(f"_z.it.{c}").alias(c) for c in payload],
+        *[F.col(f"_z.it.{c}").alias(c) for c in payload_cols],
         F.col("_z.en.st").alias("state_before"),
         F.col("_z.en.c").alias("events_before"),
-        F.col("_b").alias("block"),
+        "block",
         "exit_state",
     )
