@@ -48,10 +48,6 @@ def _empty_list():
     return F.array().cast("array<string>")
 
 
-class GeneratedIdCollision(RuntimeError):
-    """A generated id equals a real definition id of the same dataset."""
-
-
 def clean_definitions(defs: DataFrame) -> DataFrame:
     """Scrub every definition cell once; ``dataset`` is left as it is."""
     return map_columns(defs, DEFINITION_COLUMNS)

@@ -140,3 +140,16 @@ def test_ranks_survive_sampled_range_bounds(spark):
     expected = F.dense_rank().over(Window.partitionBy("g").orderBy("k"))
     bad = ranked.withColumn("want", expected).where(F.col("r") != F.col("want")).count()
     assert bad == 0
+
+
+def test_project_contract_is_case_sensitive(spark):
+    from pipecleaner.operators.columns import map_columns, missing_columns, project_contract
+
+    df = spark.createDataFrame([("1", "x", "y", "extra")], "id string, Name string, link string, more string")
+    assert missing_columns(df, ["id", "name", "link"]) == ["name"]
+    with pytest.raises(ValueError):
+        project_contract(df, ["id", "name", "link"])
+    kept = project_contract(df, ["link", "id"])
+    assert kept.columns == ["link", "id"] and kept.first() == ("y", "1")
+    mapped = map_columns(df, ["Name", "unknown"], lambda c: F.upper(c))
+    assert mapped.columns == df.columns and mapped.first()["Name"] == "X"
