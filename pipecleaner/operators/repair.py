@@ -180,7 +180,7 @@ def _fragments(elements: Column) -> Column:
         return F.struct(
             rec.alias("record_no"), z["it"]["pos"].alias("first_pos"), z["it"]["pos"].alias("last_pos"),
             z["it"]["line"].alias("text"), opens.alias("opens"), closes.alias("closes"),
-        ).cast(_FRAGMENT)
+        )
 
     def advance(acc: Column, z: Column) -> Column:
         st = z["en"]["st"]
@@ -193,7 +193,7 @@ def _fragments(elements: Column) -> Column:
             cur["record_no"].alias("record_no"), cur["first_pos"].alias("first_pos"),
             z["it"]["pos"].alias("last_pos"), F.concat(cur["text"], z["it"]["line"]).alias("text"),
             cur["opens"].alias("opens"), closes.alias("closes"),
-        ).cast(_FRAGMENT)
+        )
         out = F.when(fresh & cur.isNotNull(), F.concat(acc["out"], F.array(cur))).otherwise(acc["out"])
         return F.struct(out.alias("out"), F.when(fresh, frag(z, rec, opens, closes)).otherwise(grown).alias("cur"))
 
