@@ -4,8 +4,9 @@ Lines arrive in any order: deliveries interleave, some lines come days
 after the rest of their file and re-sent chunks repeat lines.  Every
 micro-batch
 
-1. lands its lines under ``lines/epoch=<id>`` (overwritten if the batch is
-   replayed, so a restart never lands a batch twice),
+1. lands its lines under ``lines/epoch=<id>/batch_id=<delivery>`` (the
+   epoch folder is overwritten if the batch is replayed, so a restart never
+   lands a batch twice),
 2. re-reads all landed lines of the deliveries it touched and runs the
    export reader over them, and
 3. replaces those deliveries' records and load statuses (dynamic partition
@@ -29,6 +30,29 @@ from pipecleaner.plans.export_jobs import ExportRead
 LINE_COLUMNS = ("batch_id", "dataset", "file_name", "line_no", "line", "received_at")
 
 
+def land(batch: DataFrame, path: str, epoch_id: int, partition_col: str) -> None:
+    """Write a micro-batch's lines under ``path/epoch=<id>/<partition_col>=<value>``."""
+    batch.select(*LINE_COLUMNS).write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/epoch={epoch_id}")
+
+
+# Up to this many touched keys are pushed into the scan as a literal filter.
+MAX_PRUNING_KEYS = 10_000
+
+
+def landed_lines(spark: SparkSession, path: str, touched: DataFrame, partition_col: str) -> DataFrame:
+    """All landed lines of the touched deliveries (or datasets).
+
+    When a micro-batch touches few keys they become a literal filter on
+    the partition column, so only their folders are listed and read;
+    beyond that the keys are semi-joined.
+    """
+    landed = spark.read.parquet(path).select(*LINE_COLUMNS)
+    keys = [r[0] for r in touched.limit(MAX_PRUNING_KEYS + 1).collect()]
+    if len(keys) <= MAX_PRUNING_KEYS:
+        return landed.where(F.col(partition_col).isin(keys))
+    return landed.join(touched, partition_col, "left_semi")
+
+
 def _overwrite_by_delivery(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
 
@@ -36,10 +60,9 @@ def _overwrite_by_delivery(df: DataFrame, path: str) -> None:
 def ingest_batch(batch: DataFrame, epoch_id: int, work_dir: str, spec: tb.DatasetSpec) -> None:
     """Apply one micro-batch of lines (see the module notes)."""
     spark = batch.sparkSession
-    batch.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/lines/epoch={epoch_id}")
+    land(batch, f"{work_dir}/lines", epoch_id, "batch_id")
     touched = batch.select("batch_id").distinct()
-    landed = spark.read.parquet(f"{work_dir}/lines").select(*LINE_COLUMNS)
-    lines = landed.join(touched, "batch_id", "left_semi")
+    lines = landed_lines(spark, f"{work_dir}/lines", touched, "batch_id")
     read = ExportRead(lines)
     _overwrite_by_delivery(read.cleaned, f"{work_dir}/records")
     status = tb.load_status(read.export_lines, read.stripped, read.cleaned, spec)

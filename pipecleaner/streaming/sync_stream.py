@@ -28,7 +28,7 @@ from pipecleaner.operators import tables as tb
 from pipecleaner.plans.convert_jobs import _attach_dataset, catalog_inputs, delivery_catalog
 from pipecleaner.plans.export_jobs import ExportRead
 from pipecleaner.sources.catalog_json import write_catalog_json
-from pipecleaner.streaming.export_ingest import LINE_COLUMNS
+from pipecleaner.streaming.export_ingest import land, landed_lines
 
 PROCESSED = "processed"
 SKIPPED = "skipped"
@@ -69,10 +69,9 @@ def decide(lines: DataFrame, spec: tb.DatasetSpec, stored: DataFrame) -> tuple[D
 
 def sync_batch(batch: DataFrame, epoch_id: int, work_dir: str, spec: tb.DatasetSpec, stored: DataFrame) -> None:
     spark = batch.sparkSession
-    batch.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/lines/epoch={epoch_id}")
+    land(batch, f"{work_dir}/lines", epoch_id, "dataset")
     touched = batch.select("dataset").distinct()
-    landed = spark.read.parquet(f"{work_dir}/lines").select(*LINE_COLUMNS)
-    lines = landed.join(touched, "dataset", "left_semi")
+    lines = landed_lines(spark, f"{work_dir}/lines", touched, "dataset")
     decisions, catalog = decide(lines, spec, stored)
     decisions = decisions.persist()
     fresh = batch.select("batch_id").distinct()
