@@ -141,6 +141,32 @@ def backfill_catalogs(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_lines(read_table(spark, folder, LINES_TABLE), spec, output_root(spark, "backfill"))
 
 
+def catalog_sizes_lines(export_lines: DataFrame, spec: tb.DatasetSpec) -> DataFrame:
+    """Catalog rows by type for every delivery, with the delivery's arrival.
+
+    A conversion whose shape jumps between deliveries (a type vanishing,
+    far fewer rows, factions lost) points at a damaged export or a changed
+    layout.  Deliveries that fail to convert have no rows.  The counts are
+    partial aggregates combined map-side, so the shuffle carries one row
+    per delivery, type and task.
+    """
+    catalog = backfill_lines(export_lines, spec)
+    sizes = catalog.groupBy("dataset", "batch_id", "type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.size("faction_ids") > 0, True)).alias("rows_with_factions"),
+    )
+    arrived = dl.arrivals(export_lines)
+    return sizes.join(arrived, ["dataset", "batch_id"], "inner").select(
+        "dataset", "batch_id", "arrived_at", "type", "rows", "rows_with_factions"
+    )
+
+
+def catalog_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dataset and delivery, catalog rows by type, to watch a conversion's shape over time."""
+    spec = tb.DatasetSpec.from_table(read_table(spark, folder, SCHEMAS_TABLE))
+    return catalog_sizes_lines(read_table(spark, folder, LINES_TABLE), spec)
+
+
 def write_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog of the loaded tables written as JSON per dataset and read back."""
     from pipecleaner.plans.catalog_jobs import catalog

@@ -121,6 +121,23 @@ def test_backfill_restricted_to_current_equals_convert(spark, data_dir):
     assert conv.where(F.size("faction_ids") == 0).count() > 0
 
 
+def test_catalog_sizes_count_the_backfill(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    lines = spark.read.parquet(f"{folder}/export_lines.parquet")
+    spec = _spec(spark, folder)
+    back = cv.backfill_lines(lines, spec).toPandas()
+    sizes = cv.catalog_sizes_lines(lines, spec).toPandas()
+    want = {}
+    for r in back.itertuples(index=False):
+        key = (r.dataset, r.batch_id, r.type)
+        n, f = want.get(key, (0, 0))
+        want[key] = (n + 1, f + (len(r.faction_ids) > 0))
+    got = {(r.dataset, r.batch_id, r.type): (r.rows, r.rows_with_factions) for r in sizes.itertuples(index=False)}
+    assert got == want
+    assert len(want) > 0
+    assert sizes["arrived_at"].notna().all()
+
+
 def test_sync_rerun_processes_only_blank_versions(spark, data_dir, tmp_path):
     folder = f"{data_dir}/sf0.001"
     lines = spark.read.parquet(f"{folder}/export_lines.parquet")
