@@ -44,9 +44,7 @@ FAILED = "failed"
 
 def output_root(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the session's checkpoint folder."""
-    import tempfile
-
-    base = checkpoint_dir(spark, fallback=tempfile.mkdtemp(prefix="pipecleaner-"))
+    base = checkpoint_dir(spark, fallback_prefix="pipecleaner-")
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
 
 

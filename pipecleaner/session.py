@@ -40,21 +40,26 @@ def build_session(
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+def checkpoint_dir(spark: SparkSession, fallback_prefix: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    (a local test run) is ``fallback`` installed as the checkpoint folder.
+    and the session runs in local mode is a new temporary folder named with
+    ``fallback_prefix`` installed as the checkpoint folder.  A cluster
+    session must name a shared folder: a folder on one machine is not
+    visible to executors elsewhere.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
-        if fallback is None:
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set for this session")
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        current = fallback
+        if fallback_prefix is None or not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a shared folder for this session")
+        import tempfile
+
+        current = tempfile.mkdtemp(prefix=fallback_prefix)
+        spark.conf.set(CHECKPOINT_CONF, current)
+        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
@@ -65,7 +70,5 @@ def materialize(df: DataFrame) -> DataFrame:
     copy cuts the lineage, so later plans stay small and a lost executor
     re-reads the copy instead of recomputing everything before it.
     """
-    import tempfile
-
-    checkpoint_dir(df.sparkSession, fallback=tempfile.mkdtemp(prefix="pipecleaner-checkpoint-"))
+    checkpoint_dir(df.sparkSession, fallback_prefix="pipecleaner-checkpoint-")
     return df.checkpoint(eager=True)
