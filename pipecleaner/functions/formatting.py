@@ -25,3 +25,13 @@ def format_run_time(ts: Column | str) -> Column:
     t = F.col(ts) if isinstance(ts, str) else ts
     wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp").cast("timestamp_ntz"))
     return F.date_format(wall, RUN_TIME_FORMAT)
+
+
+def parse_run_time(text: Column | str) -> Column:
+    """The instant a run time text in UTC names; null when it does not parse.
+
+    The inverse of ``format_run_time``, independent of the session time zone.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    wall = F.try_to_timestamp(t, F.lit(RUN_TIME_FORMAT)).cast("timestamp_ntz")
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")

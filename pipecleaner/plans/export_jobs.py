@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecleaner.functions.formatting import format_run_time
+from pipecleaner.functions.formatting import format_run_time, parse_run_time
 from pipecleaner.operators import deliveries as dl
 from pipecleaner.operators import repair as rp
 from pipecleaner.operators import sync_state as ss
@@ -205,6 +205,41 @@ def stored_sync_state(spark: SparkSession, folder: str) -> DataFrame:
     return state.select("dataset", "source_version", "last_sync_run")
 
 
+NO_STATE = "never_synced"
+UNREADABLE_RUN_TIME = "unreadable_run_time"
+BEHIND_DELIVERY = "behind_delivery"
+
+
+def stale_lines(export_lines: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Datasets whose last recorded sync predates their current delivery.
+
+    Such a dataset still serves the output of an older delivery, usually
+    because its conversion failed or was never run.  ``reason`` says which:
+    no sync state at all, a last run time that does not parse, or a last
+    run before the current delivery arrived.  Both inputs are reduced to
+    one row per dataset before they meet.
+    """
+    current = dl.latest_batch(export_lines)
+    state = ss.read_sync_state(manifests, export_lines)
+    joined = current.join(state, "dataset", "left").withColumn("_run", parse_run_time("last_sync_run"))
+    reason = (
+        F.when(~F.coalesce(F.col("has_state"), F.lit(False)), F.lit(NO_STATE))
+        .when(F.col("_run").isNull(), F.lit(UNREADABLE_RUN_TIME))
+        .when(F.col("_run") < F.col("arrived_at"), F.lit(BEHIND_DELIVERY))
+    )
+    out = joined.select(
+        "dataset", "batch_id", "arrived_at",
+        F.coalesce(F.col("last_sync_run"), F.lit("")).alias("last_sync_run"),
+        reason.alias("reason"),
+    )
+    return out.where(F.col("reason").isNotNull())
+
+
+def stale_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets whose kept output is older than their newest delivery."""
+    return stale_lines(_lines(spark, folder), read_table(spark, folder, MANIFESTS_TABLE))
+
+
 def gated_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Datasets whose current delivery the version gate lets through."""
     lines = _lines(spark, folder)

@@ -113,3 +113,47 @@ def test_sync_runs_once_then_skips(spark, tmp_path):
     state = ss.read_sync_state(spark.read.parquet(f"{out}/state"), lines)
     runs = {r.dataset: (r.source_version, r.last_sync_run) for r in state.where("has_state").collect()}
     assert runs["ds-a"] == ("2024-01-02 00:00:00", "2026-02-01 12:00:00")
+
+
+def test_stale_outputs_reasons(spark):
+    from pipecleaner.plans import export_jobs as ej
+
+    rows = _rows(1, "fresh", {"Factions.csv": ["id|name|link|"]})
+    rows += _rows(2, "behind", {"Factions.csv": ["id|name|link|"]}, minutes=120)
+    rows += _rows(3, "garbled", {"Factions.csv": ["id|name|link|"]})
+    rows += _rows(4, "unseen", {"Factions.csv": ["id|name|link|"]})
+    lines = spark.createDataFrame(rows, SCHEMA)
+    # Made-up manifests; one run time is deliberately not a time.
+    m = _manifests(spark, [
+        (1, "fresh", T0, '{"source_version": "v", "last_sync_run": "2026-01-01 01:00:00"}'),
+        (2, "behind", T0, '{"source_version": "v", "last_sync_run": "2026-01-01 01:00:00"}'),
+        (3, "garbled", T0, '{"source_version": "v", "last_sync_run": "yesterday"}'),
+    ])
+    got = {r.dataset: (r.batch_id, r.reason) for r in ej.stale_lines(lines, m).collect()}
+    assert got == {"behind": (2, ej.BEHIND_DELIVERY), "garbled": (3, ej.UNREADABLE_RUN_TIME), "unseen": (4, ej.NO_STATE)}
+
+
+def test_stale_outputs_follow_state_and_deliveries(spark, data_dir):
+    from pipecleaner.plans import export_jobs as ej
+
+    for scale in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{scale}"
+        state = {r.dataset: r for r in ss.read_sync_state(
+            spark.read.parquet(f"{folder}/sync_manifests.parquet"),
+            spark.read.parquet(f"{folder}/export_lines.parquet"),
+        ).collect()}
+        want = {}
+        for cur in ej.current_deliveries(spark, folder).collect():
+            s = state[cur.dataset]
+            try:
+                run = dt.datetime.strptime(s.last_sync_run, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                run = None
+            if not s.has_state:
+                want[cur.dataset] = ej.NO_STATE
+            elif run is None:
+                want[cur.dataset] = ej.UNREADABLE_RUN_TIME
+            elif run < cur.arrived_at:
+                want[cur.dataset] = ej.BEHIND_DELIVERY
+        got = {r.dataset: r.reason for r in ej.stale_outputs(spark, folder).collect()}
+        assert got == want
