@@ -13,10 +13,12 @@ in common; a group is everything reachable by links.  No pair is missed:
   widespread shingles come last, so boilerplate rarely makes candidates.
   Documents near the lower edge of their band are sketched for both bands;
   below 64 shingles every shingle is a block of its own.
-* Documents that share a block are verified against one member of it, drawn
-  anew for every eighth of the blocks, and joined up.  Only members of a
-  block that are still apart are then verified with one another, so a large
-  group of near copies is never paired in full.
+* Pairs that share a block are first compared by short bit sketches, whose
+  Hamming distance is at most the symmetric difference too, then verified.
+* A block that more than ``FEW`` documents share is not paired in full.  Its
+  members are verified against one of them, drawn anew for every eighth of
+  the blocks and every round, for as long as many of them join groups; only members
+  still apart are then verified with one another.
 
 Texts with equal sets are compared once.  A null or blank text has no
 shingles and stays alone.  Rows that repeat an id count as one document.
@@ -27,6 +29,7 @@ Columns other than the id and the text are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,9 @@ from pipecleaner.llm.words import mix, shingles, slices, word_hashes
 from pipecleaner.session import materialize
 
 SMALL = 64
+FEW = 16
+WORTH_ASKING = 0.05  # share of members that must join a group for another round
+SKETCH_WORDS = 32  # 64-bit words of the short sketch
 WIDESPREAD_SHARE = 0.001  # of all documents; only orders the blocks and changes no result
 MOST_WIDESPREAD = 100_000
 _NO_ID = 2**63 - 1
@@ -54,7 +60,7 @@ def _sets(batch: pa.RecordBatch, width: int):
 
 
 def _measured(width: int):
-    """Size and name of each document's set, and (with a null id) shingles that many texts of a slice share."""
+    """Size, name and short sketch of each document's set, and (with a null id) shingles that many texts of a slice share."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -62,18 +68,24 @@ def _measured(width: int):
             table = np.zeros((3, batch.num_rows), np.int64)
             table[0] = np.bincount(text, minlength=batch.num_rows)
             table[1:, text[at]] = names.view(np.int64)
-            shared, count = np.unique(found, return_counts=True)
-            often = count >= max(3, 2 * WIDESPREAD_SHARE * batch.num_rows)
-            shared, count = shared[often].view(np.int64), count[often]
-            ids = pa.concat_arrays([batch.column("id"), pa.nulls(len(count), pa.int64())])
+            sketch = np.zeros((batch.num_rows, SKETCH_WORDS), np.uint64)
+            bit = found % np.uint64(64 * SKETCH_WORDS)
+            np.bitwise_xor.at(sketch, (text, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+            shared, times = np.unique(found, return_counts=True)
+            often = times >= max(3, 2 * WIDESPREAD_SHARE * batch.num_rows)
+            shared, times = shared[often].view(np.int64), times[often]
+            ids = pa.concat_arrays([batch.column("id"), pa.nulls(len(times), pa.int64())])
+            ends = np.minimum(np.arange(len(ids) + 1), batch.num_rows) * SKETCH_WORDS
+            sketches = pa.ListArray.from_arrays(ends.astype(np.int32), sketch.ravel().view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,
-                    pa.array(np.append(table[0], count)),
+                    pa.array(np.append(table[0], times)),
                     pa.array(np.append(table[1], shared)),
-                    pa.array(np.append(table[2], np.zeros_like(count))),
+                    pa.array(np.append(table[2], np.zeros_like(times))),
+                    sketches,
                 ],
-                ["id", "n", "set_a", "set_b"],
+                ["id", "n", "set_a", "set_b", "sketch"],
             )
 
     return measure
@@ -144,6 +156,15 @@ def _listed(width: int):
     return listed
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose short sketches are as close as those of linked documents."""
+    side = lambda name: sketches.select(F.col("id").alias(name), F.struct("n", "sketch").alias(f"{name}_of"))
+    differ = F.zip_with("a_of.sketch", "b_of.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    distance = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
+    most = (100 - percent) * F.least("a_of.n", "b_of.n")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(percent * distance <= most).select("a", "b")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough."""
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
@@ -156,6 +177,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _shared(keys: DataFrame) -> DataFrame:
+    """Rows whose block others hold too."""
+    block = Window.partitionBy("key").orderBy("id")
+    return (
+        keys.withColumn("next", F.lead("id").over(block))
+        .withColumn("previous", F.lag("id").over(block))
+        .where("previous IS NOT NULL OR next IS NOT NULL")
+        .select("key", "id")
+    )
+
+
 def _widespread(measured: DataFrame) -> np.ndarray:
     """Sorted shingles found in many documents; at most ``MOST_WIDESPREAD``."""
     docs = measured.where("id IS NOT NULL").count()
@@ -176,31 +208,41 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     named = docs.select(F.coalesce(F.col(id_column), F.lit(_NO_ID)).alias("id"), text)
-    measured = materialize(named.mapInArrow(_measured(width), "id long, n long, set_a long, set_b long"))
+    measured = materialize(named.mapInArrow(_measured(width), "id long, n long, set_a long, set_b long, sketch array<long>"))
     common = spark.sparkContext.broadcast(_widespread(measured))
 
     of_set = ["set_a", "set_b"]
     sizes = measured.where("id IS NOT NULL")
     sets = materialize(sizes.where("n > 0").groupBy(*of_set).agg(F.min("id").alias("first")))
 
-    block = Window.partitionBy("key").orderBy(F.xxhash64("id", F.col("key").bitwiseAND(7)), "id")
     keys = named.where(F.col("id") != _NO_ID).mapInArrow(_sketched(width, percent, common), "key long, id long")
-    members = (
-        keys.withColumn("hub", F.first("id").over(block.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("next", F.lead("id").over(block))
-        .where("id != hub OR next IS NOT NULL")
-        .select("key", "id", "hub")
-    )
     firsts = sets.select(F.col("first").alias("id")).distinct()
-    members = materialize(members.join(firsts, "id", "left_semi"))
+    # copies of a set meet in all their blocks; only its first document goes on
+    shared = materialize(_shared(_shared(keys).join(firsts, "id", "left_semi")))
+    held = shared.groupBy("key").count()
+    few = shared.join(held.where(F.col("count") <= FEW), "key").select("key", "id")
+    many = materialize(shared.join(held.where(F.col("count") > FEW), "key").select("key", "id"))
+
+    sketches = materialize(sizes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "sketch"))
+    pairs = few.select("key", F.col("id").alias("a")).join(few.select("key", F.col("id").alias("b")), "key").where("a < b")
+    pairs = materialize(_plausible(pairs.select("a", "b").distinct(), sketches, percent))
 
-    looked_up = members.select("id").union(members.select("hub")).distinct()
+    looked_up = pairs.select("a").union(pairs.select("b")).union(many.select("id")).toDF("id").distinct()
     found = materialize(named.join(looked_up, "id", "left_semi").mapInArrow(_listed(width), "id long, shingles array<long>"))
-    pairs = members.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    check = lambda wanted: materialize(_verified(_plausible(wanted, sketches, percent), found, percent))
     links = materialize(_verified(pairs, found, percent))
-    links = links.union(_verified(_still_apart(members, links), found, percent))
-
     groups = connected_components(links)
+    if not many.isEmpty():
+        apart = _apart(many, groups)
+        for tries in count():
+            asked = materialize(_to_hubs(apart, tries))
+            joined = check(asked)
+            links = links.union(joined)
+            groups = connected_components(links)
+            apart = _apart(many, groups)
+            if joined.count() <= WORTH_ASKING * asked.count():
+                break
+        groups = connected_components(links.union(check(_still_apart(apart))))
     component = F.coalesce("component", "first", "id")
     return (
         sizes.join(sets, of_set, "left")
@@ -213,20 +255,31 @@ def near_duplicate_groups(
     )
 
 
-def _still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Pairs that share a block but no component yet."""
-    groups = connected_components(links)
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of blocks that still hold several groups, with their own and the block's ``main`` group."""
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = materialize(placed.join(ends.where("low != high"), "key"))
-    # the largest component of a block is compared with the rest of it, never with itself
     sizes = placed.groupBy("key", "component").count()
-    largest = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-    placed = placed.join(largest, "key")
-    one = placed.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    other = placed.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), "main")
-    apart = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    return one.join(other, "key").where(apart).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    main = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
+    )
+    return materialize(placed.join(main.where("groups > 1").drop("groups"), "key"))
+
+
+def _to_hubs(apart: DataFrame, tries: int) -> DataFrame:
+    """Each member outside the main group of its block with one inside, the same for an eighth of the blocks."""
+    drawn = F.xxhash64("id", F.col("key").bitwiseAND(7), F.lit(tries))
+    hubs = apart.where("component = main").groupBy("key").agg(F.min_by("id", drawn).alias("b"))
+    others = apart.where("component != main").select("key", F.col("id").alias("a"))
+    return others.join(hubs, "key").select("a", "b").distinct()
+
+
+def _still_apart(apart: DataFrame) -> DataFrame:
+    """Pairs that share a block but no group yet."""
+    one = apart.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
+    other = apart.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), "main")
+    new = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    pairs = one.join(other, "key").where(new)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def drop_near_duplicates(
