@@ -15,17 +15,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     meet; a component of n ids takes about log n rounds, and a star takes two.
     """
     edges = materialize(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct())
-    found = edges.select(F.col("a").alias("id"), F.col("a").alias("component")).distinct()
+    found = None
     while not edges.isEmpty():
         parent = materialize(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")))
         to = lambda column: parent.select(F.col("a").alias(column), F.col("root").alias(f"{column}_root"))
-        found = materialize(
-            found.join(to("component"), "component", "left").select(
-                "id", F.coalesce("component_root", "component").alias("component")
-            )
-        )
+        if found is None:
+            found = parent.toDF("id", "component")
+        else:
+            root = F.coalesce("component_root", "component").alias("component")
+            found = found.join(to("component"), "component", "left").select("id", root)
         merged = edges.join(to("a"), "a").join(to("b"), "b")
         edges = materialize(
             merged.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).where("a != b").distinct()
         )
-    return found
+    return edges.toDF("id", "component") if found is None else materialize(found)

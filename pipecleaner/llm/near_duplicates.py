@@ -16,9 +16,9 @@ in common; a group is everything reachable by links.  No pair is missed:
 * Pairs that share a block are first compared by short bit sketches, whose
   Hamming distance is at most the symmetric difference too, then verified.
 * A block that more than ``FEW`` documents share is not paired in full.  Its
-  members are verified against one of them, drawn anew for every eighth of
-  the blocks and every round, for as long as many of them join groups; only members
-  still apart are then verified with one another.
+  members are verified against ``HUBS`` of them, drawn anew for every eighth
+  of the blocks; only members still in different groups are then verified
+  with one another.
 
 Texts with equal sets are compared once.  A null or blank text has no
 shingles and stays alone.  Rows that repeat an id count as one document.
@@ -29,7 +29,6 @@ Columns other than the id and the text are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ from pipecleaner.session import materialize
 
 SMALL = 64
 FEW = 16
-WORTH_ASKING = 0.05  # share of members that must join a group for another round
+HUBS = 3
 SKETCH_WORDS = 32  # 64-bit words of the short sketch
 WIDESPREAD_SHARE = 0.001  # of all documents; only orders the blocks and changes no result
 MOST_WIDESPREAD = 100_000
@@ -225,24 +224,16 @@ def near_duplicate_groups(
 
     sketches = materialize(sizes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "sketch"))
     pairs = few.select("key", F.col("id").alias("a")).join(few.select("key", F.col("id").alias("b")), "key").where("a < b")
-    pairs = materialize(_plausible(pairs.select("a", "b").distinct(), sketches, percent))
+    pairs = pairs.select("a", "b").union(_to_hubs(many)).distinct()
+    pairs = materialize(_plausible(pairs, sketches, percent))
 
     looked_up = pairs.select("a").union(pairs.select("b")).union(many.select("id")).toDF("id").distinct()
     found = materialize(named.join(looked_up, "id", "left_semi").mapInArrow(_listed(width), "id long, shingles array<long>"))
-    check = lambda wanted: materialize(_verified(_plausible(wanted, sketches, percent), found, percent))
     links = materialize(_verified(pairs, found, percent))
     groups = connected_components(links)
     if not many.isEmpty():
-        apart = _apart(many, groups)
-        for tries in count():
-            asked = materialize(_to_hubs(apart, tries))
-            joined = check(asked)
-            links = links.union(joined)
-            groups = connected_components(links)
-            apart = _apart(many, groups)
-            if joined.count() <= WORTH_ASKING * asked.count():
-                break
-        groups = connected_components(links.union(check(_still_apart(apart))))
+        rest = materialize(_plausible(_still_apart(_apart(many, groups)), sketches, percent))
+        groups = connected_components(links.union(_verified(rest, found, percent)))
     component = F.coalesce("component", "first", "id")
     return (
         sizes.join(sets, of_set, "left")
@@ -265,12 +256,12 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return materialize(placed.join(main.where("groups > 1").drop("groups"), "key"))
 
 
-def _to_hubs(apart: DataFrame, tries: int) -> DataFrame:
-    """Each member outside the main group of its block with one inside, the same for an eighth of the blocks."""
-    drawn = F.xxhash64("id", F.col("key").bitwiseAND(7), F.lit(tries))
-    hubs = apart.where("component = main").groupBy("key").agg(F.min_by("id", drawn).alias("b"))
-    others = apart.where("component != main").select("key", F.col("id").alias("a"))
-    return others.join(hubs, "key").select("a", "b").distinct()
+def _to_hubs(members: DataFrame) -> DataFrame:
+    """Each member of a block with ``HUBS`` members of it."""
+    drawn = [F.min_by("id", F.xxhash64("id", F.col("key").bitwiseAND(7), F.lit(i))) for i in range(HUBS)]
+    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("hubs"))
+    pairs = members.join(hubs, "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
+    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
 
 
 def _still_apart(apart: DataFrame) -> DataFrame:
