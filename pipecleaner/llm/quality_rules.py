@@ -90,10 +90,10 @@ def measure_quality(docs: DataFrame, text_column: str = "text") -> DataFrame:
         F.size(F.filter("words", lambda word: word.isin(STOP_WORDS))).alias("n_stop_words"),
     )
     ratios = {
-        "word_length": F.col("word_chars") / F.col("n_words"),
-        "symbols_per_word": F.col("n_symbols") / F.col("n_words"),
-        "stop_word_share": F.col("n_stop_words") / F.col("n_words"),
-        "duplicate_line_share": F.col("n_dup_lines") / F.col("n_lines"),
+        "word_length": F.try_divide("word_chars", "n_words"),
+        "symbols_per_word": F.try_divide("n_symbols", "n_words"),
+        "stop_word_share": F.try_divide("n_stop_words", "n_words"),
+        "duplicate_line_share": F.try_divide("n_dup_lines", "n_lines"),
     }
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")

@@ -94,11 +94,11 @@ def mix_sources(
         [(r.source, i, r.size, targets[i], FIRST_RATES[kinds[i]]) for i, r in enumerate(found)],
         "name string, number int, source_size long, target double, first double",
     )
-    passes = F.floor(F.col("target") / F.col("source_size")).cast("long")
+    passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
     partial = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("place")))
     uses = passes + F.when(partial > 0, 1).otherwise(0)
-    share = lambda use: F.least(F.lit(1.0), (use * F.col("source_size") + F.col("place")) / F.col("target"))
+    share = lambda use: F.least(F.lit(1.0), F.try_divide(use * F.col("source_size") + F.col("place"), "target"))
     times = F.transform(F.sequence(F.lit(0).cast("long"), uses - 1), lambda use: _when(share(use), F.col("first")))
     never = F.array().cast("array<double>")
     return (
