@@ -8,7 +8,7 @@ row whose first cell is the source version.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecleaner.operators.repair import MARKER_FILE, TRAILING_WHITESPACE
@@ -52,17 +52,18 @@ def read_version(export_lines: DataFrame) -> DataFrame:
 
     The marker's text is split into rows at LF, CR and CRLF (copies of a
     line count once) and the version is the trimmed first cell of row two.
-    Only the marker's first two physical lines can hold that row, so only
-    they are read.
+    Lines follow in ``line_no`` order, whichever numbers are missing.
     """
     marker = (
-        export_lines.where((F.col("file_name") == MARKER_FILE) & (F.col("line_no") <= 1))
+        export_lines.where(F.col("file_name") == MARKER_FILE)
         .select("batch_id", "line_no", "line")
         .dropDuplicates(["batch_id", "line_no"])
+        .withColumn("row", F.row_number().over(Window.partitionBy("batch_id").orderBy("line_no")))
+        .where("row <= 2")
     )
     two = marker.groupBy("batch_id").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("l0"),
-        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("l1"),
+        F.max(F.when(F.col("row") == 1, F.col("line"))).alias("l0"),
+        F.max(F.when(F.col("row") == 2, F.col("line"))).alias("l1"),
     )
     rows0 = F.split(F.col("l0"), "\\r", -1)
     rows0 = F.when(F.col("l0").endswith("\r"), F.slice(rows0, 1, F.size(rows0) - 1)).otherwise(rows0)

@@ -10,6 +10,7 @@ import models
 from pipecleaner.operators import tables as tb
 from pipecleaner.plans import convert_jobs as cv
 from pipecleaner.plans import export_jobs as ej
+from repaired import checked_records
 
 
 def _files(spark, folder):
@@ -33,16 +34,17 @@ def test_repair_summary_and_truncation(spark, data_dir):
     files, _ = _files(spark, folder)
     got = {(r.batch_id, r.file_name): r for r in ej.file_repair_summary(spark, folder).collect()}
     trunc = {(r.batch_id, r.file_name, r.record_no): r for r in ej.surplus_records(spark, folder).collect()}
+    repaired, expected = checked_records(spark.read.parquet(f"{folder}/export_lines.parquet"))
     want_trunc = {}
     for key, rows in files.items():
         lines = models.logical_lines(models.file_text(rows))
-        recs = models.reassemble(lines) if lines else []
+        recs = repaired.get(key, [])
         parsed = models.parse(recs) if len(lines) >= 2 else []
         hp = lines[0].count("|") if lines else 0
         r = got[key]
         assert r.physical_lines == len({n for n, _ in rows})
         assert r.logical_lines == len(lines)
-        assert (r.header_pipes, r.expected) == ((hp, models.expected_pipes(lines)) if lines else (0, 0))
+        assert (r.header_pipes, r.expected) == ((hp, expected[key]) if lines else (0, 0))
         assert r.records == len(parsed)
         assert r.merged_records == sum(1 for f, l, _ in recs[1:] if l > f)
         if recs:
@@ -61,6 +63,7 @@ def test_load_status_headers_and_contract(spark, data_dir):
     spec = _spec(spark, folder)
     status = {(r.batch_id, r.table_name): (r.status, r.rows) for r in ej.table_load_status(spark, folder).collect()}
     headers = {(r.batch_id, r.file_name): r for r in ej.header_checks(spark, folder).collect()}
+    repaired, _ = checked_records(spark.read.parquet(f"{folder}/export_lines.parquet"))
     contract = collections.Counter((r.batch_id, r.table_name) for r in ej.contract_records(spark, folder).collect())
     for batch in datasets:
         for name, required in spec.files.items():
@@ -71,7 +74,7 @@ def test_load_status_headers_and_contract(spark, data_dir):
                 assert (batch, name) not in headers
                 continue
             lines = models.logical_lines(models.file_text(rows))
-            recs = models.reassemble(lines) if lines else []
+            recs = repaired.get((batch, name), [])
             n = len(models.parse(recs)) if len(lines) >= 2 else 0
             header = models.strip_terminator(recs[0][2]).split("|") if recs else None
             missing = [c for c in required if header is None or c not in header]

@@ -1,11 +1,13 @@
 import collections
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import models
 from pipecleaner.operators import repair
+from repaired import check_records, checked_records
 
 # Worked repair cases: physical lines of one file and the expected rows.
 CASES = [
@@ -75,11 +77,23 @@ line_kinds = st.sampled_from(["1|a|x|", "1|a|", "x|", "|", "2|b|y|z|", "tail", "
 def test_repair_matches_sequential_rule(spark, bodies):
     files = [["id|name|text|"] + b for b in bodies]
     got = _read(spark, files, fanouts=(2, 3))
+    records, _ = checked_records(_lines_df(spark, files), fanouts=(2, 3))
     for i, lines in enumerate(files):
-        want = [cells for _, cells in models.read_file(list(enumerate(lines)))]
+        want = [cells for _, cells in models.read_file(list(enumerate(lines)), records[i, "T.csv"])]
         assert got[i] == want, lines
 
 
+def test_record_check_notices_a_broken_repair():
+    lines = ["id|name|text|", "1|a|hello", "world|", "2|b|y|"]
+    right = [(0, 0, lines[0]), (1, 2, "1|a|helloworld|"), (3, 3, lines[3])]
+    check_records(lines, right, 3)
+    joined_too_much = [right[0], (1, 3, "".join(lines[1:]))]
+    closed_too_early = [right[0], (1, 1, lines[1]), (2, 3, "world|2|b|y|")]
+    for wrong in (joined_too_much, closed_too_early, right[:2], right[::-1]):
+        with pytest.raises(AssertionError):
+            check_records(lines, wrong, 3)
+
+
 def test_result_does_not_depend_on_block_sizes(spark, data_dir):
     lines = spark.read.parquet(f"{data_dir}/sf0.001/export_lines.parquet")
     a = repair.read_export(lines, fanouts=(3,)).select("batch_id", "file_name", "record_no", "cells")
@@ -97,9 +111,10 @@ def test_real_exports_match_sequential_model(spark, data_dir):
     files = collections.defaultdict(list)
     for r in el.where(F.col("file_name") != repair.MARKER_FILE).select("batch_id", "file_name", "line_no", "line").collect():
         files[(r.batch_id, r.file_name)].append((r.line_no, r.line))
+    records, _ = checked_records(el)
     want = {}
     for (b, f), rows in files.items():
-        for no, cells in models.read_file(rows):
+        for no, cells in models.read_file(rows, records[b, f]):
             want[(b, f, no)] = cells
     assert got == want
 

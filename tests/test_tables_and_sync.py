@@ -57,6 +57,13 @@ def test_load_status_and_header_checks(spark):
     assert checks[2].missing_columns == [] and checks[2].extra_columns == []
 
 
+def test_version_is_in_the_second_line_present(spark):
+    markers = {1: [(1, "h|"), (2, "V2|"), (5, "V5|")], 2: [(1, "V1|")], 3: [(0, "h|"), (7, " V7 |")], 4: [(3, "h|\rV|x")]}
+    rows = [(b, "ds-a", "Last_update.csv", n, line, T0) for b, lines in markers.items() for n, line in lines]
+    versions = {r.batch_id: r.version for r in dl.read_version(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert versions == {1: "V2", 2: "", 3: "V7", 4: "V"}
+
+
 def test_versions_and_latest_delivery(spark):
     rows = _delivery(1, "ds-a", "2024-01-02 00:00:00", minutes=0) + _delivery(2, "ds-a", '"2024-01-03 00:00:00"', minutes=60)
     rows += _rows(3, "ds-b", {"Last_update.csv": ["last_update|\r", "  2024-02-01 10:00:00 |\r"]})
