@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_text
 from pipecleaner.session import materialize
-from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fanouts_for, fsm_scan_blocks
+from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_scan_blocks, join_spread
 
 FILE_KEY = ("batch_id", "file_name")
 MARKER_FILE = "Last_update.csv"
@@ -53,19 +53,15 @@ def scan_lines(export_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> Data
     of a physical line joins the LF that follows it into one break, and a
     break at the very end of the file adds no empty line.
     """
-    phys = physical_lines(export_lines)
-    last = phys.groupBy(*FILE_KEY).agg(F.max("line_no").alias("_last"))
-    p = phys.join(last, on=list(FILE_KEY), how="inner")
-    pieces = F.split(F.col("line"), LINE_BREAK_CLASS, -1)
-    drop = F.when(
-        F.col("line").endswith("\r") | ((F.col("line_no") == F.col("_last")) & (F.element_at(pieces, -1) == "")),
-        1,
-    ).otherwise(0)
-    p = p.withColumn("_pieces", pieces).withColumn("_n", F.size("_pieces") - drop)
-    p = exclusive_prefix_sum(p, FILE_KEY, "line_no", "_n", "_start", block_size)
+    p = physical_lines(export_lines).withColumn("_pieces", F.split(F.col("line"), LINE_BREAK_CLASS, -1))
+    p = p.withColumn("_n", F.size("_pieces") - F.when(F.col("line").endswith("\r"), 1).otherwise(0))
+    p = exclusive_prefix_sum(p, FILE_KEY, "line_no", "_n", "_start", "_last", block_size)
+    # no line follows the last one, so its own empty piece moves no other line
+    at_end = (F.col("line_no") == F.col("_last")) & ~F.col("line").endswith("\r")
+    empty = F.when(at_end & (F.element_at("_pieces", -1) == ""), 1).otherwise(0)
     out = p.select(
         "batch_id", "dataset", "file_name", "_start",
-        F.posexplode(F.slice("_pieces", 1, F.col("_n"))).alias("_k", "line"),
+        F.posexplode(F.slice("_pieces", 1, F.col("_n") - empty)).alias("_k", "line"),
     )
     return out.select(
         "batch_id", "dataset", "file_name", (F.col("_start") + F.col("_k")).cast("int").alias("pos"), "line"
@@ -126,16 +122,13 @@ def reassemble_records(
     overrides the inferred pipe count per file (columns ``batch_id,
     file_name, expected``).  Returns ``batch_id, dataset, file_name,
     record_no, first_pos, last_pos, text``.  ``fanouts`` sets the scan's
-    block sizes; by default they follow the longest file (one small
-    aggregate over ``lines``).
+    block sizes.
     """
-    if fanouts is None:
-        longest = lines.agg(F.max("pos").alias("m")).first()["m"] or 0
-        fanouts = fanouts_for(int(longest) + 1)
+    fanouts = fanouts or DEFAULT_FANOUTS
     shaped = line_shape(lines)
     if expected is None:
         expected = infer_delimiter_count(shaped)
-    shaped = shaped.join(expected.select(*FILE_KEY, "expected"), on=list(FILE_KEY), how="inner")
+    shaped = join_spread(shaped, expected.select(*FILE_KEY, "expected"), FILE_KEY, "pos")
     header = shaped.where(F.col("pos") == 0).select(
         "batch_id", "dataset", "file_name", F.lit(0).alias("record_no"),
         F.col("pos").alias("first_pos"), F.col("pos").alias("last_pos"), F.col("line").alias("text"),
@@ -231,11 +224,9 @@ def parse_delimited(stripped: DataFrame) -> DataFrame:
     """
     headers = header_fields(stripped).withColumn("_nh", F.size("header"))
     body = stripped.where((F.col("record_no") > 0) & (F.col("text") != ""))
-    body = body.join(headers, on=list(FILE_KEY), how="inner")
-    fields = F.split(F.col("text"), "\\|", -1)
-    cells = F.transform(
-        F.sequence(F.lit(0), F.col("_nh") - 1), lambda i: F.nullif(F.get(fields, i), F.lit(""))
-    )
+    body = join_spread(body, headers, FILE_KEY, "record_no")
+    padded = F.concat(F.split(F.col("text"), "\\|", -1), F.array_repeat(F.lit(""), F.col("_nh")))
+    cells = F.transform(F.slice(padded, F.lit(1), F.col("_nh")), lambda cell: F.nullif(cell, F.lit("")))
     return body.select("batch_id", "dataset", "file_name", "record_no", cells.alias("cells"))
 
 
@@ -245,7 +236,7 @@ def truncated_records(stripped: DataFrame) -> DataFrame:
         *FILE_KEY, (pipe_count(F.col("text")) + 1).alias("header_fields")
     )
     body = stripped.where((F.col("record_no") > 0) & (F.col("text") != ""))
-    body = body.join(headers, on=list(FILE_KEY), how="inner").withColumn("fields", pipe_count(F.col("text")) + 1)
+    body = join_spread(body, headers, FILE_KEY, "record_no").withColumn("fields", pipe_count(F.col("text")) + 1)
     over = body.where(F.col("fields") > F.col("header_fields"))
     surplus = F.slice(
         F.split(F.col("text"), "\\|", -1), F.col("header_fields") + 1, F.col("fields") - F.col("header_fields")

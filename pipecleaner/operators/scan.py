@@ -32,29 +32,23 @@ from pyspark.sql import functions as F
 Step = Callable[[Column, Column], tuple[Column, Column]]
 
 DEFAULT_BLOCK = 1 << 16
-DEFAULT_FANOUTS = (64, 1024, 1024)
+# Positions are 32-bit integers, so these two levels leave at most 32,768
+# summaries for the sequential pass per key, whatever the key's size.
+DEFAULT_FANOUTS = (64, 1024)
+# Copies of a per-key table that share the rows of one key between them.
+SPREAD = 32
 
-# The per-key sequential pass at the top runs over at most this many summaries.
-TOP_LIMIT = 1024
 
+def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
+    """Inner join of ``rows`` with a table of one row per key, without gathering a key's rows.
 
-def fanouts_for(max_elements: int, fanouts: Sequence[int] = DEFAULT_FANOUTS) -> tuple[int, ...]:
-    """The fewest levels of ``fanouts`` that leave at most TOP_LIMIT summaries per key.
-
-    Small inputs then pay for one level only; a key with billions of
-    elements still gets every level it needs.
+    Each key's rows are dealt over ``SPREAD`` join keys by blocks of their
+    order, and ``per_key`` is repeated for each, so that a key with most of
+    the rows still reaches many tasks when the join shuffles.
     """
-    chosen: list[int] = []
-    span = 1
-    for f in fanouts:
-        chosen.append(f)
-        span *= f
-        if max_elements <= span * TOP_LIMIT:
-            return tuple(chosen)
-    while max_elements > span * TOP_LIMIT:
-        chosen.append(fanouts[-1])
-        span *= fanouts[-1]
-    return tuple(chosen)
+    part = F.pmod(F.floor(F.col(order_col) / F.lit(DEFAULT_BLOCK // 16)), F.lit(SPREAD)).cast("int")
+    copies = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"]).drop("_part")
 
 
 def exclusive_prefix_sum(
@@ -63,20 +57,27 @@ def exclusive_prefix_sum(
     order_col: str,
     value_col: str,
     out_col: str,
+    last_col: str,
     block_size: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over earlier rows of the same key.
 
-    ``order_col`` must be an integer column, unique within a key.
+    ``order_col`` must be an integer column, unique within a key; its
+    greatest value in the key is added as ``last_col``.
     """
     keys = list(keys)
     blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     d = df.withColumn("_blk", blk)
     inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_local", F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
-    totals = d.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_tot"))
+    totals = d.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_tot"), F.max(order_col).alias("_top"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0))).drop("_tot")
+    offsets = totals.select(
+        *keys,
+        "_blk",
+        F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off"),
+        F.max("_top").over(Window.partitionBy(*keys)).alias(last_col),
+    )
     out = d.join(offsets, on=[*keys, "_blk"], how="inner")
     return out.withColumn(out_col, (F.col("_off") + F.col("_local")).cast("long")).drop("_blk", "_local", "_off")
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipecleaner.operators.repair import FILE_KEY, header_fields
+from pipecleaner.operators.scan import join_spread
 
 # Load statuses, in the order they are tested.
 MISSING = "missing"
@@ -132,7 +133,7 @@ def project_contract_cells(records: DataFrame, stripped: DataFrame, spec: Datase
     """
     checks = validate_headers(stripped, spec).where(F.size("missing_columns") == 0)
     required = spec.required_map()[F.col("file_name")]
-    joined = records.join(checks.select(*FILE_KEY, "header"), list(FILE_KEY), "inner")
+    joined = join_spread(records, checks.select(*FILE_KEY, "header"), FILE_KEY, "record_no")
     cells = F.transform(required, lambda c: F.get(F.col("cells"), F.array_position(F.col("header"), c) - 1))
     return joined.select(
         "batch_id", "dataset", "file_name", table_name_col(F.col("file_name")).alias("table_name"),

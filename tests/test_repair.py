@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import models
 from pipecleaner.operators import repair
 from repaired import check_records, checked_records
+from pipecleaner.operators.scan import join_spread
 
 # Worked repair cases: physical lines of one file and the expected rows.
 CASES = [
@@ -124,3 +125,19 @@ def test_no_python_in_reader_plan(spark, data_dir):
     shaped = repair.line_shape(repair.scan_lines(el))
     plan = repair.reassemble_records(repair.scan_lines(el), repair.infer_delimiter_count(shaped))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_rows_of_one_file_are_joined_in_many_tasks(spark):
+    rows = spark.range(600_000).select(F.lit("f").alias("file"), F.col("id").alias("pos"))
+    per_file = spark.createDataFrame([("f", 7), ("g", 8)], "file string, expected int")
+    off = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in off}
+    try:
+        for name, value in off.items():
+            spark.conf.set(name, value)
+        joined = join_spread(rows, per_file, ["file"], "pos").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    counts = [r["count"] for r in joined]
+    assert sum(counts) == 600_000 and len(counts) > 1 and max(counts) < 400_000
