@@ -28,6 +28,7 @@ from pipecleaner.operators import tables as tb
 from pipecleaner.plans.export_jobs import ExportRead
 
 LINE_COLUMNS = ("batch_id", "dataset", "file_name", "line_no", "line", "received_at")
+LINE_SCHEMA = "batch_id long, dataset string, file_name string, line_no int, line string, received_at timestamp"
 
 
 def land(batch: DataFrame, path: str, epoch_id: int, partition_col: str) -> None:
@@ -35,21 +36,13 @@ def land(batch: DataFrame, path: str, epoch_id: int, partition_col: str) -> None
     batch.select(*LINE_COLUMNS).write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/epoch={epoch_id}")
 
 
-# Up to this many touched keys are pushed into the scan as a literal filter.
-MAX_PRUNING_KEYS = 10_000
-
-
 def landed_lines(spark: SparkSession, path: str, touched: DataFrame, partition_col: str) -> DataFrame:
     """All landed lines of the touched deliveries (or datasets).
 
-    When a micro-batch touches few keys they become a literal filter on
-    the partition column, so only their folders are listed and read;
-    beyond that the keys are semi-joined.
+    The keys are semi-joined on the partition column, so Spark can prune the
+    folders of all others at run time.
     """
-    landed = spark.read.parquet(path).select(*LINE_COLUMNS)
-    keys = [r[0] for r in touched.limit(MAX_PRUNING_KEYS + 1).collect()]
-    if len(keys) <= MAX_PRUNING_KEYS:
-        return landed.where(F.col(partition_col).isin(keys))
+    landed = spark.read.schema(LINE_SCHEMA).parquet(path).select(*LINE_COLUMNS)
     return landed.join(touched, partition_col, "left_semi")
 
 

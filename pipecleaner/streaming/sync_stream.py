@@ -12,8 +12,9 @@ delivery carries the state's own version), or the stored version if there
 is none.  So the state is a "last non-failed version" window over the
 dataset's deliveries -- no sequential fold -- and each micro-batch can
 recompute the decisions of the datasets it touched.  Catalogs are written
-for processed deliveries that received lines in the batch; decisions and a
-state snapshot are replaced per dataset.
+for every processed delivery of those datasets, since a late line can change
+the decision on a later delivery; decisions and a state snapshot are replaced
+per dataset.
 """
 
 from __future__ import annotations
@@ -74,8 +75,7 @@ def sync_batch(batch: DataFrame, epoch_id: int, work_dir: str, spec: tb.DatasetS
     lines = landed_lines(spark, f"{work_dir}/lines", touched, "dataset")
     decisions, catalog = decide(lines, spec, stored)
     decisions = decisions.persist()
-    fresh = batch.select("batch_id").distinct()
-    write_catalog_json(catalog.join(fresh, "batch_id", "left_semi"), f"{work_dir}/catalog", ("dataset", "batch_id"))
+    write_catalog_json(catalog, f"{work_dir}/catalog", ("dataset", "batch_id"))
     decisions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(
         f"{work_dir}/decisions"
     )
@@ -100,6 +100,5 @@ def start_sync(
 
 
 def sync_decisions(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/decisions").select(
-        F.col("batch_id").cast("long"), "dataset", "version", "action"
-    )
+    schema = "batch_id long, version string, action string, arrived_at timestamp, dataset string"
+    return spark.read.schema(schema).parquet(f"{work_dir}/decisions").select("batch_id", "dataset", "version", "action")

@@ -88,3 +88,27 @@ def test_streamed_gate_decisions(spark, tmp_path):
     sy.start_sync(_stream(spark, landing), SPEC, stored, work, ckpt).awaitTermination()
     got = {r.batch_id: (r.version, r.action) for r in sy.sync_decisions(spark, work).collect()}
     assert got == {1: ("2026-03-01 00:00:00", "skipped"), 2: ("", "failed")}
+
+
+def test_late_line_brings_the_catalog_of_a_later_delivery(spark, tmp_path):
+    landing, work, ckpt = str(tmp_path / "landing"), str(tmp_path / "work"), str(tmp_path / "ckpt")
+    links = "datasheet_id|line|ability_id|model|name|description|type|parameter|"
+
+    def delivery(batch, minute):
+        return [
+            (batch, "ds-a", "Last_update.csv", 0, "last_update|", _at(minute)),
+            (batch, "ds-a", "Last_update.csv", 1, "v1|", _at(minute)),
+            (batch, "ds-a", "Abilities.csv", 0, "id|name|description|faction_id|", _at(minute)),
+            (batch, "ds-a", "Abilities.csv", 1, "A1|Cover|Hard|F1|", _at(minute)),
+            (batch, "ds-a", "Datasheets_abilities.csv", 0, links, _at(minute)),
+            (batch, "ds-a", "Datasheets_abilities.csv", 1, "U1|1|A1|||||Core||", _at(minute)),
+        ]
+
+    # the first delivery's version turns from v1 to v2 when its real second line arrives
+    first = [r for r in delivery(1, 0) if r[2:4] != ("Last_update.csv", 1)] + [(1, "ds-a", "Last_update.csv", 2, "v1|", _at(0))]
+    _land(spark, first + delivery(2, 5), landing)
+    _land(spark, [(1, "ds-a", "Last_update.csv", 1, "v2|", _at(9))], landing)
+    stored = spark.createDataFrame([("ds-a", "v0")], "dataset string, source_version string")
+    sy.start_sync(_stream(spark, landing), SPEC, stored, work, ckpt).awaitTermination()
+    assert {r.batch_id: r.action for r in sy.sync_decisions(spark, work).collect()} == {1: "processed", 2: "processed"}
+    assert {r.batch_id for r in spark.read.json(f"{work}/catalog").select("batch_id").collect()} == {1, 2}
