@@ -15,10 +15,9 @@ in common; a group is everything reachable by links.  No pair is missed:
   below 64 shingles every shingle is a block of its own.
 * Pairs that share a block are first compared by short bit sketches, whose
   Hamming distance is at most the symmetric difference too, then verified.
-* A block that more than ``FEW`` documents share is not paired in full.  Its
-  members are verified against ``HUBS`` of them, drawn anew for every eighth
-  of the blocks; only members still in different groups are then verified
-  with one another.
+* A block is not paired in full at once.  Its members are first verified
+  against the least changed of them; only members still in different groups are
+  then compared with one another, by folded sketches while they are joined.
 
 Texts with equal sets are compared once.  A null or blank text has no
 shingles and stays alone.  Rows that repeat an id count as one document.
@@ -29,10 +28,11 @@ Columns other than the id and the text are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecleaner.llm.components import connected_components
@@ -40,9 +40,8 @@ from pipecleaner.llm.words import mix, shingles, slices, word_hashes
 from pipecleaner.session import materialize
 
 SMALL = 64
-FEW = 16
-HUBS = 3
 SKETCH_WORDS = 32  # 64-bit words of the short sketch
+FOLDED_WORDS = 4  # of the same sketch folded
 WIDESPREAD_SHARE = 0.001  # of all documents; only orders the blocks and changes no result
 MOST_WIDESPREAD = 100_000
 _NO_ID = 2**63 - 1
@@ -218,22 +217,19 @@ def near_duplicate_groups(
     firsts = sets.select(F.col("first").alias("id")).distinct()
     # copies of a set meet in all their blocks; only its first document goes on
     shared = materialize(_shared(_shared(keys).join(firsts, "id", "left_semi")))
-    held = shared.groupBy("key").count()
-    few = shared.join(held.where(F.col("count") <= FEW), "key").select("key", "id")
-    many = materialize(shared.join(held.where(F.col("count") > FEW), "key").select("key", "id"))
-
     sketches = materialize(sizes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "sketch"))
-    pairs = few.select("key", F.col("id").alias("a")).join(few.select("key", F.col("id").alias("b")), "key").where("a < b")
-    pairs = pairs.select("a", "b").union(_to_hubs(many)).distinct()
-    pairs = materialize(_plausible(pairs, sketches, percent))
-
-    looked_up = pairs.select("a").union(pairs.select("b")).union(many.select("id")).toDF("id").distinct()
-    found = materialize(named.join(looked_up, "id", "left_semi").mapInArrow(_listed(width), "id long, shingles array<long>"))
-    links = materialize(_verified(pairs, found, percent))
-    groups = connected_components(links)
-    if not many.isEmpty():
-        rest = materialize(_plausible(_still_apart(_apart(many, groups)), sketches, percent))
-        groups = connected_components(links.union(_verified(rest, found, percent)))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        near = materialize(_plausible(pairs, sketches, percent))
+        ids = near.select("a").union(near.select("b")).toDF("id").distinct()
+        listed = named.join(ids, "id", "left_semi").mapInArrow(_listed(width), "id long, shingles array<long>")
+        return materialize(_verified(near, materialize(listed), percent))
+
+    first_links = links(_to_hubs(shared))
+    groups = connected_components(first_links)
+    more_links = links(_still_apart(_apart(shared, groups, _folded(sketches)), percent))
+    if not more_links.isEmpty():
+        groups = connected_components(first_links.union(more_links))
     component = F.coalesce("component", "first", "id")
     return (
         sizes.join(sets, of_set, "left")
@@ -246,31 +242,44 @@ def near_duplicate_groups(
     )
 
 
-def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _folded(sketches: DataFrame) -> DataFrame:
+    """Size and folded sketch of each document: still a parity sketch, small enough to travel with every block."""
+    words = range(0, SKETCH_WORDS, FOLDED_WORDS)
+    folded = [reduce(Column.bitwiseXOR, [F.col("sketch")[i + j] for j in words]) for i in range(FOLDED_WORDS)]
+    return sketches.select("id", "n", *[word.alias(f"fold_{i}") for i, word in enumerate(folded)])
+
+
+def _apart(members: DataFrame, groups: DataFrame, folded: DataFrame) -> DataFrame:
     """Members of blocks that still hold several groups, with their own and the block's ``main`` group."""
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     sizes = placed.groupBy("key", "component").count()
     main = sizes.groupBy("key").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
     )
-    return materialize(placed.join(main.where("groups > 1").drop("groups"), "key"))
+    return materialize(placed.join(main.where("groups > 1").drop("groups"), "key").join(folded, "id"))
 
 
 def _to_hubs(members: DataFrame) -> DataFrame:
-    """Each member of a block with ``HUBS`` members of it."""
-    drawn = [F.min_by("id", F.xxhash64("id", F.col("key").bitwiseAND(7), F.lit(i))) for i in range(HUBS)]
-    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("hubs"))
-    pairs = members.join(hubs, "key").select("id", F.explode("hubs").alias("hub")).where("id != hub")
-    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-
-
-def _still_apart(apart: DataFrame) -> DataFrame:
-    """Pairs that share a block but no group yet."""
-    one = apart.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("of_a"))
-    other = apart.select("key", F.col("id").alias("b"), F.col("component").alias("of_b"), "main")
-    new = (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
-    pairs = one.join(other, "key").where(new)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Each member of a block with the one that meets most others over all its blocks: the least changed copy."""
+    held = members.groupBy("key").agg(F.count(F.lit(1)).alias("held"))
+    met = members.join(held, "key").groupBy("id").agg(F.sum("held").alias("met"))
+    ranked = members.join(met, "id")
+    hubs = ranked.groupBy("key").agg(F.max(F.struct("met", "id")).getField("id").alias("hub"))
+    pairs = members.join(hubs, "key").where("id != hub")
+    return pairs.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
+
+
+def _still_apart(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a block but no group yet, and whose folded sketches are close enough."""
+    side = lambda name: apart.select("key", *[F.col(c).alias(f"{name}_{c}") for c in apart.columns if c != "key"])
+    one, other = side("a").where("a_component != a_main"), side("b")
+    new = (F.col("a_component") != F.col("b_component")) & (
+        (F.col("b_component") == F.col("b_main")) | (F.col("a_id") < F.col("b_id"))
+    )
+    differ = [F.bit_count(F.col(f"a_fold_{i}").bitwiseXOR(F.col(f"b_fold_{i}"))) for i in range(FOLDED_WORDS)]
+    close = percent * reduce(Column.__add__, differ) <= (100 - percent) * F.least("a_n", "b_n")
+    pairs = one.join(other, "key").where(new & close)
+    return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
 
 
 def drop_near_duplicates(
