@@ -96,7 +96,9 @@ def convert_lines(
     """Each dataset's current delivery converted into its catalog.
 
     When ``out_dir`` is given the catalog is written there as JSON, one
-    folder per dataset, replacing only the datasets that succeeded.
+    folder per dataset, replacing only the datasets that succeeded.  Only
+    what this run has written is returned; the kept output of a dataset
+    that failed is not.
     """
     current = dl.latest_batch(export_lines).select("dataset", "batch_id")
     lines = export_lines.join(current.select("batch_id"), "batch_id", "left_semi")
@@ -105,13 +107,18 @@ def convert_lines(
     catalog = _attach_dataset(delivery_catalog(defs, links)[0], current).select(*CATALOG_OUT)
     if out_dir is None:
         return catalog
+    catalog = materialize(catalog)
     write_catalog_json(catalog, out_dir, ("dataset",))
     written = read_catalog_json(catalog.sparkSession, out_dir)
-    return written.join(current, "dataset", "inner").select(*CATALOG_OUT)
+    replaced = catalog.select("dataset", "batch_id").distinct()
+    return written.join(replaced, "dataset").select(*CATALOG_OUT)
 
 
 def backfill_lines(export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str | None = None) -> DataFrame:
-    """Every delivery converted into its own catalog (ids restart per delivery)."""
+    """Every delivery converted into its own catalog (ids restart per delivery).
+
+    With ``out_dir``, what this run has written there is returned.
+    """
     read = ExportRead(export_lines)
     defs, links, _ = catalog_inputs(read, spec, ("batch_id",))
     batches = tb.deliveries(export_lines)
@@ -120,11 +127,12 @@ def backfill_lines(export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str |
     catalog = catalog.select(*cols)
     if out_dir is None:
         return catalog
+    catalog = materialize(catalog)
     write_catalog_json(catalog, out_dir, ("dataset", "batch_id"))
     written = read_catalog_json(
         catalog.sparkSession, out_dir, (("dataset", T.StringType()), ("batch_id", T.LongType()))
     )
-    return written.select(*cols)
+    return written.join(catalog.select("dataset", "batch_id").distinct(), ["dataset", "batch_id"], "left_semi").select(*cols)
 
 
 def convert_dataset(spark: SparkSession, folder: str) -> DataFrame:

@@ -216,16 +216,20 @@ def stale_lines(export_lines: DataFrame, manifests: DataFrame) -> DataFrame:
     Such a dataset still serves the output of an older delivery, usually
     because its conversion failed or was never run.  ``reason`` says which:
     no sync state at all, a last run time that does not parse, or a last
-    run before the current delivery arrived.  Both inputs are reduced to
-    one row per dataset before they meet.
+    run before the current delivery arrived.  A delivery that carries the
+    stored version again needs no sync, so it leaves nothing behind.  Both
+    inputs are reduced to one row per dataset before they meet.
     """
     current = dl.latest_batch(export_lines)
     state = ss.read_sync_state(manifests, export_lines)
-    joined = current.join(state, "dataset", "left").withColumn("_run", parse_run_time("last_sync_run"))
+    versions = dl.read_version(export_lines).select("batch_id", "version")
+    joined = current.join(state, "dataset", "left").join(versions, "batch_id", "left")
+    joined = joined.withColumn("_run", parse_run_time("last_sync_run"))
+    changed = (F.col("version") == "") | (F.col("version") != F.col("source_version"))
     reason = (
         F.when(~F.coalesce(F.col("has_state"), F.lit(False)), F.lit(NO_STATE))
         .when(F.col("_run").isNull(), F.lit(UNREADABLE_RUN_TIME))
-        .when(F.col("_run") < F.col("arrived_at"), F.lit(BEHIND_DELIVERY))
+        .when((F.col("_run") < F.col("arrived_at")) & changed, F.lit(BEHIND_DELIVERY))
     )
     out = joined.select(
         "dataset", "batch_id", "arrived_at",

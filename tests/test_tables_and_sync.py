@@ -122,6 +122,23 @@ def test_sync_runs_once_then_skips(spark, tmp_path):
     assert runs["ds-a"] == ("2024-01-02 00:00:00", "2026-02-01 12:00:00")
 
 
+def test_failed_delivery_returns_no_earlier_output(spark, tmp_path):
+    out = str(tmp_path / "catalog")
+    converted = lambda rows: cv.convert_lines(spark.createDataFrame(rows, SCHEMA), SPEC, out).collect()
+    assert {r.batch_id for r in converted(_delivery(1, "ds-a", "v1"))} == {1}
+    assert converted(_delivery(2, "ds-a", "v2", abilities=False)) == []
+    assert spark.read.json(out).count() == 2
+
+
+def test_unchanged_version_is_not_stale(spark):
+    from pipecleaner.plans import export_jobs as ej
+
+    lines = spark.createDataFrame(_delivery(1, "same", "v1") + _delivery(2, "new", "v2"), SCHEMA)
+    state = '{"source_version": "v1", "last_sync_run": "2000-01-01 00:00:00"}'
+    got = ej.stale_lines(lines, _manifests(spark, [(1, "same", T0, state), (2, "new", T0, state)])).collect()
+    assert [(r.dataset, r.reason) for r in got] == [("new", ej.BEHIND_DELIVERY)]
+
+
 def test_stale_outputs_reasons(spark):
     from pipecleaner.plans import export_jobs as ej
 
@@ -149,6 +166,7 @@ def test_stale_outputs_follow_state_and_deliveries(spark, data_dir):
             spark.read.parquet(f"{folder}/sync_manifests.parquet"),
             spark.read.parquet(f"{folder}/export_lines.parquet"),
         ).collect()}
+        versions = {r.batch_id: r.version for r in ej.delivery_versions(spark, folder).collect()}
         want = {}
         for cur in ej.current_deliveries(spark, folder).collect():
             s = state[cur.dataset]
@@ -160,7 +178,7 @@ def test_stale_outputs_follow_state_and_deliveries(spark, data_dir):
                 want[cur.dataset] = ej.NO_STATE
             elif run is None:
                 want[cur.dataset] = ej.UNREADABLE_RUN_TIME
-            elif run < cur.arrived_at:
+            elif run < cur.arrived_at and (not versions[cur.batch_id] or versions[cur.batch_id] != s.source_version):
                 want[cur.dataset] = ej.BEHIND_DELIVERY
         got = {r.dataset: r.reason for r in ej.stale_outputs(spark, folder).collect()}
         assert got == want
