@@ -30,6 +30,7 @@ from pipecleaner.llm.words import mix, rolling, runs, slices, word_hashes
 
 GRAM = 8
 _NO_ID = 2**63 - 1
+_HALF = np.uint64(32)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,7 +50,10 @@ def _stretches(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _filed(width: int):
-    """Rows of (anchor, document, start, run of window hashes), or (.., null, repeated windows)."""
+    """Rows of (spot, document, run of window hashes), or (.., null) for repeated windows.
+
+    A spot is the upper half of an anchor, which is enough to bring windows together, and the start.
+    """
 
     def file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -65,22 +69,21 @@ def _filed(width: int):
             first = np.unique(window, return_index=True, return_inverse=True)
             first = first[1][first[2]]
             repeated = (ids[row] != ids[row[first]]) | (start != start[first])
+            anchor = np.where(repeated, mix(ids[row].view(np.uint64)), anchor)  # these need not meet any others
             breaks = np.ones(len(at), bool)
             breaks[1:] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (repeated[1:] != repeated[:-1])
             run, length = _stretches(breaks)
-            prints = (window >> np.uint64(32)).astype(np.uint32).tobytes()
-            ends = np.append(run, len(at)).astype(np.int32) * 4
-            blobs = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(ends), pa.py_buffer(prints)])
+            ends = np.append(run, len(at)).astype(np.int32) * 8
+            blobs = pa.Array.from_buffers(pa.binary(), len(run), [None, pa.py_buffer(ends), pa.py_buffer(window.tobytes())])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(anchor[run].view(np.int64)),
+                    pa.array((anchor[run] >> _HALF << _HALF | start[run].astype(np.uint64)).view(np.int64)),
                     pa.array(ids[row[run]]),
                     pa.array(tag[row[run]]),
-                    pa.array(start[run].astype(np.int32)),
                     pa.array(length.astype(np.int32)),
                     pc.if_else(pa.array(repeated[run]), pa.scalar(None, pa.binary()), blobs),
                 ],
-                ["anchor", "id", "tag", "start", "length", "windows"],
+                ["spot", "id", "tag", "length", "windows"],
             )
 
     return file
@@ -91,6 +94,9 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["id", "tag", "start", "length"]
     seen = np.zeros((4, 0), np.int64)  # anchor, window, document, start of first windows under the last anchor
     for batch in batches:
+        spot = batch.column("spot").to_numpy()
+        batch = batch.append_column("anchor", pa.array(spot >> 32))
+        batch = batch.append_column("start", pa.array((spot & 0xFFFFFFFF).astype(np.int32)))
         known = pc.is_null(batch.column("windows"))
         yield batch.filter(known).select(names)
         batch = batch.filter(pc.invert(known))
@@ -98,12 +104,11 @@ def _repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         column = {name: batch.column(name).to_numpy() for name in ["anchor", *names]}
         length = column["length"].astype(np.int64)
-        window = np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.uint32).astype(np.int64)
+        window = np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.int64)
         row, start = np.repeat(np.arange(len(length)), length), runs(column["start"].astype(np.int64), length)
         here = np.stack([column["anchor"][row], window, column["id"][row], start])
         every = np.concatenate([seen, here], axis=1)
-        key = every[0].view(np.uint64) ^ mix(every[1].view(np.uint64) + np.uint64(1))
-        _, first, of = np.unique(key, return_index=True, return_inverse=True)
+        _, first, of = np.unique(every[1], return_index=True, return_inverse=True)  # equal windows share their anchor
         repeated = ((every[2] != every[2][first[of]]) | (every[3] != every[3][first[of]]))[seen.shape[1] :]
         firsts = every[:, np.sort(first)]
         seen = firsts[:, firsts[0] == column["anchor"][-1]]
@@ -159,10 +164,11 @@ def remove_repeated_passages(
     # the tag tells apart rows that repeat an id with another text
     named = docs.select(F.coalesce(F.col(id_column), F.lit(_NO_ID)).alias("id"), F.hash(text).alias("tag"), text.alias("text"))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    anchor = F.shiftright("spot", 32)
     gaps = (
-        named.mapInArrow(_filed(width), "anchor long, id long, tag int, start int, length int, windows binary")
-        .repartition(partitions, "anchor")
-        .sortWithinPartitions("anchor", "id", "start")
+        named.mapInArrow(_filed(width), "spot long, id long, tag int, length int, windows binary")
+        .repartition(partitions, anchor)
+        .sortWithinPartitions(anchor, "id", "spot")
         .mapInArrow(_repeats, "id long, tag int, start int, length int")
         .groupBy("id", "tag")
         .agg(F.collect_list(F.struct("start", "length")).alias("gaps"))

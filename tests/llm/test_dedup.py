@@ -6,10 +6,13 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
+
 from pipecleaner.llm.exact_dedup import drop_copies, label_copies
 from pipecleaner.llm.line_dedup import LineIndex
 from pipecleaner.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from pipecleaner.llm.passage_dedup import remove_repeated_passages
+from pipecleaner.llm.words import rolling, word_hashes
 
 SPACE = " \t\n\v\f\r"
 
@@ -107,6 +110,14 @@ def test_passages_match_brute_force(spark, documents):
     assert sum(r[2] for r in got) > 5000
 
 
+def test_different_passages_whose_hashes_half_agree_stay(spark, documents):
+    phrase = " ".join(f"p{i}" for i in range(71557, 71565))  # both windows are filed under this phrase
+    rows = [(i, phrase + "".join(f" {i}.{j}" for j in range(12))) for i in (21638, 121987)]
+    one, other = (int(rolling(word_hashes(pa.array([text]))[0], 20)[0]) for _, text in rows)
+    assert one != other and one >> 32 == other >> 32
+    assert [r.n_removed for r in remove_repeated_passages(documents(rows)).collect()] == [0, 0]
+
+
 def test_rows_that_repeat_an_id_keep_their_text(spark, documents):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(1, text), (1, text), (None, text), (2, "short")]
