@@ -1,6 +1,8 @@
 """From raw documents to training tokens, one stage after another.
 
-Each stage reads what the one before has kept, as a written table.
+Each stage reads what the one before has kept, as a written table.  Spark may
+read the files of a table in any order, so the tokens come with the position
+that their document has in the training order.
 """
 
 from __future__ import annotations
@@ -8,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pipecleaner.llm.byte_bpe import encode_texts
 from pipecleaner.llm.exact_dedup import drop_copies
@@ -39,8 +42,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    return encode_texts(docs)
+    """Token ids of each use of a document, and its ``position``: sorted by it, rows are in training order.
+
+    ``docs`` is a table that Spark has written in order.  A position has 21 bits for the number of the task
+    that wrote the row, 10 for the number of that task's file and 32 for the row in the file.
+    """
+    number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("long")
+    file = F.shiftleft(number(r"^part-(\d+)"), 10) + number(r"-c(\d+)\.")
+    position = (F.shiftleft(file, 32) + F.col("_metadata.row_index")).alias("position")
+    placed = docs.select(F.struct("doc_id", position).alias("use"), "text")
+    return encode_texts(placed, id_column="use").select("use.*", "n_tokens", "ids")
 
 
 STAGES = [

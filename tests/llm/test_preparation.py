@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pipecleaner.llm.byte_bpe import decoded, encode_texts, packed, read_ranks
 from pipecleaner.llm.chat_transcripts import fit_roles, parse_transcripts
 from pipecleaner.llm.quality_rules import measure_quality
@@ -100,6 +101,14 @@ def test_tokens_match_the_rank_file(spark, documents):
         assert r.starts == (same.decode_with_offsets(r.ids)[1] if r.ids else [])
 
 
+def test_positions_restore_the_training_order(spark, documents, tmp_path):
+    written = documents([(i, f"text {i}") for i in range(90)]).repartitionByRange(6, F.desc("doc_id"))
+    written.sortWithinPartitions(F.desc("doc_id")).write.option("maxRecordsPerFile", 4).parquet(f"{tmp_path}/mixed")
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(f"{tmp_path}/mixed"), "")
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == list(range(89, -1, -1))
+    assert tokens.columns == ["doc_id", "position", "n_tokens", "ids"]
+
+
 def test_url_rules(spark):
     rules = [("com", "/", "allow"), ("bad.com", "/x", "block"), ("ok.bad.com", "/x", "allow"), ("net", "/a/", "block")]
     urls = ["http://BAD.com/xy?q", "https://a.ok.bad.com/x", "http://notbad.com/x", "http://bad.com", "http://c.net/a/b#x"]
