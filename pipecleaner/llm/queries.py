@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from pipecleaner.llm.quality_rules import measure_quality
 from pipecleaner.llm.sharding import assign_shards
 from pipecleaner.llm.source_mixing import mix_sources
 from pipecleaner.llm.url_filter import judge_urls
+from pipecleaner.llm.warc_bundles import read_archive, write_archive
+from pipecleaner.llm.whitening import fit_whitening, whiten
+from pipecleaner.session import checkpoint_dir
 from pipecleaner.sources.tables import read_table
 
 #: host, path start and verdict
@@ -83,3 +88,24 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return placed.withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")}).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages written to a WARC archive and read back: what each record holds or refers to."""
+    archive = f"{checkpoint_dir(spark, fallback_prefix='archive-')}/archive-{uuid.uuid4().hex}"
+    write_archive(read_table(spark, folder, "pages"), archive)
+    page = lambda record: F.nullif(F.substring_index(record, ":", -1), F.lit("")).cast("long")
+    held = F.col("record_type") == "response"
+    return read_archive(spark, archive).select(
+        page("record_id").alias("page_id"),
+        F.when(held, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(held, F.sha1("payload")).otherwise(F.col("digest")).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 whitened components of each embedding."""
+    vectors = read_table(spark, folder, "embeddings")
+    return whiten(vectors, fit_whitening(vectors))
