@@ -16,8 +16,9 @@ their ids.
 from __future__ import annotations
 
 import base64
-import json
+import hashlib
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -36,9 +37,11 @@ from pipecleaner.llm.words import slices
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Unicode white space, spelled out because libraries differ on the separators U+001C to U+001F.
 SPACE = r"\t-\r\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
-#: How texts are split before merging; each match is encoded on its own.
+#: How texts are split before merging; each match is encoded on its own.  Words, by far the most
+#: frequent matches, are tried first; a word never starts like an ending such as 's, so the order is open.
 PATTERN = rf""" ?\p{{L}}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"""
-KEPT_PIECES = 400_000  # pieces whose ids a task remembers
+KEPT_PIECES = 200_000  # pieces whose ids a task remembers,
+KEPT_LENGTH = 24  # if they are no longer than this; longer ones rarely come again
 
 
 def byte_characters() -> list[str]:
@@ -81,7 +84,7 @@ class PieceEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.split = regex.compile(PATTERN).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, array] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.split(text) for text in texts]
@@ -91,9 +94,13 @@ class PieceEncoder:
             self.known.clear()
             new = list(found)
         for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = encoding.ids
+            self.known[piece] = array("i", encoding.ids)
         ids_of = self.known.__getitem__
-        return [np.fromiter(chain.from_iterable(map(ids_of, pieces)), np.int32) for pieces in split]
+        ids = [np.fromiter(chain.from_iterable(map(ids_of, pieces)), np.int32) for pieces in split]
+        for piece in new:
+            if len(piece) > KEPT_LENGTH:
+                del self.known[piece]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -113,6 +120,7 @@ def encode_texts(
     docs: DataFrame,
     tokenizer_dir: str | None = None,
     offsets: bool = False,
+    digests: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -120,41 +128,55 @@ def encode_texts(
 
     ``tokenizer_dir`` holds ``RANKS_FILE`` and defaults to the environment's
     TOKENIZER_DIR.  With ``offsets``, ``starts`` has the character in which
-    each token starts.  Other columns are ignored.
+    each token starts.  With ``digests``, the ids are decoded again, and
+    ``ids_sha256`` and ``decoded_sha256`` take the place of ``ids``.  Other
+    columns are ignored.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    sizes = np.zeros(len(ranks), np.int64)
-    sizes[list(ranks.values())] = [len(token) for token in ranks]
-    held = docs.sparkSession.sparkContext.broadcast((build_tokenizer(ranks).to_str(), sizes))
+    tokenizer = build_tokenizer(ranks)
+    held = docs.sparkSession.sparkContext.broadcast((tokenizer.to_str(), _token_bytes(tokenizer)))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made, lengths = held.value
+        made, tokens = held.value
         encoder = _encoder(made)
+        lengths = np.array([len(token) for token in tokens])
+        sha256 = lambda data: hashlib.sha256(data).hexdigest()
         for batch in slices(batches, "text", 1 << 20):
             texts = batch.column("text").to_pylist()
             ids = encoder.encode(texts)
             counts = np.array([len(x) for x in ids])
             ends = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
-            columns = [batch.column("id"), pa.array(counts), pa.ListArray.from_arrays(ends, np.concatenate(ids))]
+            columns = {"id": batch.column("id"), "n_tokens": pa.array(counts)}
+            if digests:
+                columns["ids_sha256"] = pa.array([sha256(x.astype("<u4").tobytes()) for x in ids])
+                columns["decoded_sha256"] = pa.array([sha256(b"".join([tokens[i] for i in x.tolist()])) for x in ids])
+            else:
+                columns["ids"] = pa.ListArray.from_arrays(ends, np.concatenate(ids))
             if offsets:
                 starts = [_first_characters(t.encode(), lengths[x]) for t, x in zip(texts, ids)]
-                columns.append(pa.ListArray.from_arrays(ends, np.concatenate(starts).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "ids", "starts"][: len(columns)])
+                columns["starts"] = pa.ListArray.from_arrays(ends, np.concatenate(starts).astype(np.int32))
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    schema = f"id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, ids array<int>"
+    result = "ids_sha256 string, decoded_sha256 string" if digests else "ids array<int>"
+    schema = f"id {docs.schema[id_column].dataType.simpleString()}, n_tokens long, {result}"
     out = rows.mapInArrow(encode, schema + ", starts array<int>" * offsets)
     return out.withColumnRenamed("id", id_column)
 
 
+def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """The bytes that each id stands for, from the tokenizer's characters."""
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
+    tokens = [b""] * tokenizer.get_vocab_size()
+    for token, number in tokenizer.get_vocab().items():
+        tokens[number] = bytes(byte_of[character] for character in token)
+    return tokens
+
+
 def decoded(ids: Column, docs: DataFrame, tokenizer_dir: str | None = None) -> Column:
     """The UTF-8 bytes that lists of token ids stand for."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-    written = build_tokenizer(ranks).get_vocab()
-    tokens = docs.sparkSession.sparkContext.broadcast(
-        {number: bytes(byte_of[character] for character in token) for token, number in written.items()}
-    )
+    tokens = docs.sparkSession.sparkContext.broadcast(_token_bytes(build_tokenizer(ranks)))
 
     @F.pandas_udf(BinaryType())
     def decode(lists: pd.Series) -> pd.Series:

@@ -8,24 +8,35 @@ from pyspark.sql import functions as F
 from pipecleaner.session import materialize
 
 
+def _to_the_top(parent: DataFrame) -> DataFrame:
+    """``id, root`` with each id's last ancestor; each round halves the way, so n steps take log n rounds."""
+    while True:
+        above = parent.select(F.col("id").alias("root"), F.col("root").alias("above"))
+        moved = (F.col("above") != F.col("root")).alias("moved")
+        hopped = materialize(parent.join(above, "root").select("id", F.col("above").alias("root"), moved))
+        parent = hopped.drop("moved")
+        if hopped.where("moved").isEmpty():
+            return parent
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (its smallest reachable id) for every id in ``links(a, b)``.
 
-    Each round sends every id to its smallest neighbour and merges ids that
-    meet; a component of n ids takes about log n rounds, and a star takes two.
+    Each round sends every id to its smallest neighbour, follows these steps to their end, and
+    merges what meets there.  At least half of the ids left merge in a round; a chain takes one.
     """
     edges = materialize(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct())
     found = None
     while not edges.isEmpty():
-        parent = materialize(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")))
-        to = lambda column: parent.select(F.col("a").alias(column), F.col("root").alias(f"{column}_root"))
+        parent = _to_the_top(materialize(edges.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")).toDF("id", "root")))
+        to = lambda column: parent.select(F.col("id").alias(column), F.col("root").alias(f"{column}_root"))
         if found is None:
             found = parent.toDF("id", "component")
         else:
             root = F.coalesce("component_root", "component").alias("component")
-            found = found.join(to("component"), "component", "left").select("id", root)
+            found = materialize(found.join(to("component"), "component", "left").select("id", root))
         merged = edges.join(to("a"), "a").join(to("b"), "b")
         edges = materialize(
             merged.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")).where("a != b").distinct()
         )
-    return edges.toDF("id", "component") if found is None else materialize(found)
+    return edges.toDF("id", "component") if found is None else found

@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecleaner.llm.components import connected_components
+from pipecleaner.llm.id_filter import flag_possible
 from pipecleaner.llm.words import mix, shingles, slices, word_hashes
 from pipecleaner.session import materialize
 
@@ -222,7 +223,9 @@ def near_duplicate_groups(
     def links(pairs: DataFrame) -> DataFrame:
         near = materialize(_plausible(pairs, sketches, percent))
         ids = near.select("a").union(near.select("b")).toDF("id").distinct()
-        listed = named.join(ids, "id", "left_semi").mapInArrow(_listed(width), "id long, shingles array<long>")
+        # texts are picked where they are read, so that only the sets of documents in pairs are shuffled
+        asked = flag_possible(named, ids).where("possible").select("id", "text")
+        listed = asked.mapInArrow(_listed(width), "id long, shingles array<long>").join(ids, "id", "left_semi")
         return materialize(_verified(near, materialize(listed), percent))
 
     first_links = links(_to_hubs(shared))
@@ -288,5 +291,8 @@ def drop_near_duplicates(
     """The documents that stay, with all their columns: the smallest id of each group, and rows without an id."""
     groups = near_duplicate_groups(docs, width, percent, id_column, text_column)
     dropped = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"))
-    return rows.join(dropped, "id", "left_anti").select("doc.*")
+    rows = flag_possible(docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id")), materialize(dropped))
+    # most documents stay where they are read; only those that may go are shuffled
+    return rows.where("NOT possible").select("doc.*").union(
+        rows.where("possible").join(dropped, "id", "left_anti").select("doc.*")
+    )

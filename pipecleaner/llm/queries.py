@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecleaner.llm.byte_bpe import decoded, encode_texts, packed
+from pipecleaner.llm.byte_bpe import encode_texts
 from pipecleaner.llm.exact_dedup import label_copies
 from pipecleaner.llm.line_dedup import LineIndex
 from pipecleaner.llm.near_duplicates import near_duplicate_groups
@@ -45,13 +45,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to."""
-    docs = read_table(spark, folder, "documents")
-    return encode_texts(docs).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2(packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), docs), 256).alias("decoded_sha256"),
-    )
+    return encode_texts(read_table(spark, folder, "documents"), digests=True)
 
 
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,9 @@ from collections import defaultdict
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 
+from pipecleaner.llm.components import connected_components
 from pipecleaner.llm.exact_dedup import drop_copies, label_copies
 from pipecleaner.llm.line_dedup import LineIndex
 from pipecleaner.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -62,6 +64,37 @@ def test_near_duplicates_match_brute_force(spark, documents):
     assert len({g for _, _, g in want}) < len(rows) - 20
 
 
+def linked(shape):
+    draw = random.Random(4)
+    return {
+        "chain": [(i, i + 1) for i in range(1000)],
+        "shuffled chain": list(zip(order := draw.sample(range(300), 300), order[1:])),
+        "star": [(500, i) for i in range(400)],
+        "random": [(draw.randrange(400), draw.randrange(400)) for _ in range(230)],
+    }[shape]
+
+
+@pytest.mark.parametrize("shape", ["chain", "shuffled chain", "star", "random"])
+def test_components(spark, shape):
+    links = linked(shape)
+    group = {i: i for link in links for i in link if link[0] != link[1]}
+    for a, b in links:
+        if a != b and group[a] != group[b]:
+            old, new = sorted((group[a], group[b]), reverse=True)
+            group = {i: new if g == old else g for i, g in group.items()}
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(group.items())
+
+
+def test_chain_of_versions(spark, documents):
+    # each version of a text is near the next one only
+    base = [f"w{i}" for i in range(600)]
+    rows = [(i, " ".join(base[12 * i : 12 * i + 240])) for i in range(30)]
+    want = near_groups(rows, 4, 85)
+    assert {g for *_, g in want} == {0}
+    assert sorted(map(tuple, near_duplicate_groups(documents(rows), 4, 85).collect())) == want
+
+
 def test_large_group_of_near_copies(spark, documents):
     base = [f"w{i}" for i in range(80)]
     rows = [(i, " ".join(base[:i] + [f"x{i}"] + base[i + 1 :])) for i in range(60)]

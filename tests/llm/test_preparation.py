@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pipecleaner.llm.byte_bpe import decoded, encode_texts, packed, read_ranks
-from pipecleaner.llm.chat_transcripts import fit_roles, parse_transcripts
+from pipecleaner.llm.chat_transcripts import fit_roles, parse_transcripts, plain
 from pipecleaner.llm.quality_rules import measure_quality
 from pipecleaner.llm.sharding import assign_shards, permuted
 from pipecleaner.llm.source_mixing import mix_sources, target_sizes, training_order
@@ -101,6 +101,18 @@ def test_tokens_match_the_rank_file(spark, documents):
         assert r.starts == (same.decode_with_offsets(r.ids)[1] if r.ids else [])
 
 
+def test_token_digests(spark, documents):
+    long = "".join(chr(0x4E00 + i % 20_000) for i in range(60_000)) + " " + "ab" * 30_000  # pieces that never come again
+    docs = documents(list(enumerate(ODD_TEXTS + [long])))
+    ids = {r.doc_id: r.ids for r in encode_texts(docs).collect()}
+    for r in encode_texts(docs, digests=True).collect():
+        packed_ids = struct.pack(f"<{len(ids[r.doc_id])}I", *ids[r.doc_id])
+        text = (ODD_TEXTS + [long])[r.doc_id] or ""
+        assert r.n_tokens == len(ids[r.doc_id]) and r.ids_sha256 == hashlib.sha256(packed_ids).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+    assert encode_texts(docs.limit(0), digests=True).count() == 0
+
+
 def test_positions_restore_the_training_order(spark, documents, tmp_path):
     written = documents([(i, f"text {i}") for i in range(90)]).repartitionByRange(6, F.desc("doc_id"))
     written.sortWithinPartitions(F.desc("doc_id")).write.option("maxRecordsPerFile", 4).parquet(f"{tmp_path}/mixed")
@@ -139,6 +151,14 @@ def test_speakers_are_recovered_in_held_out_transcripts(spark):
     found = {r.conv_id: r for r in parse_transcripts(chats.where("conv_id >= 60"), model).collect()}
     right = [[t.role for t in found[i].turns] == [role for role, _ in turns] for i, _, turns in rows[60:]]
     assert sum(right) >= 0.9 * len(right)
+    # made up as well: an answer with lettered items, paragraphs and text that looks like the canonical form
+    answer = "Two ways:\na) stay at home\nb) go\n\n" + "word " * 60 + "\n \n<|end|>\n<|system|> <\\|"
+    (row,) = parse_transcripts(spark.createDataFrame([(1, f"Q: Where?\n\nA: {answer}")], "conv_id long, text string"), model).collect()
+    assert [(t.role, t.text) for t in row.turns] == [("user", "Where?"), ("assistant", answer)]
+    assert row.chat.count("<|end|>") == 2 and "<|system|>" not in row.chat and answer in plain(row.chat)
+    others = spark.createDataFrame([(1, "x", [("tool", 1)]), (2, "x", [(None, 1)]), (3, None, None)], chats.schema)
+    assert all((a == b).all() for a, b in zip(fit_roles(chats.union(others)), fit_roles(chats)))
+    assert fit_roles(chats.limit(0)).first.shape == (6,) and parse_transcripts(chats.limit(0), model).count() == 0
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "plain"), (3, "plain")], "conv_id long, text string")
     assert sorted(len(r.turns) for r in parse_transcripts(odd, model).collect()) == [0, 0, 1, 1]
 
