@@ -17,24 +17,33 @@ from pipecleaner.functions.formatting import format_run_time
 NEVER_SYNCED = "0000-00-00 00:00:00"
 
 
-def _string_field(v: Column, name: str) -> Column:
-    """The named field of a JSON object if it is a string, else null."""
-    path = f"$.{name}"
-    return F.when(
-        F.schema_of_variant(F.try_variant_get(v, path, "variant")) == "STRING",
-        F.try_variant_get(v, path, "string"),
+def _object_fields(text: Column) -> Column:
+    """The manifest's two fields if the text is one JSON object and nothing else, else null.
+
+    The text is parsed as the first item of a list, before an end mark: text after the object breaks the
+    list or moves the mark.  Of a repeated key the last value counts.
+    """
+    end = '{"last_sync_run":"end"}'
+    items = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f",{end}]")),
+        "array<struct<source_version:variant,last_sync_run:variant>>",
+        {"allowSingleQuotes": "false"},
     )
+    last = F.try_variant_get(F.get(items, F.lit(1))["last_sync_run"], "$", "string")
+    return F.when((F.size(items) == 2) & (last == "end"), items[0])
+
+
+def _if_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def parse_manifests(manifests: DataFrame) -> DataFrame:
     """Readable manifests only: ``run_id, dataset, written_at, source_version, last_sync_run``."""
-    v = F.try_parse_json(F.col("manifest"))
-    parsed = manifests.select("run_id", "dataset", "written_at", v.alias("_v"))
-    readable = parsed.where(F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
-    return readable.select(
+    parsed = manifests.select("run_id", "dataset", "written_at", _object_fields(F.col("manifest")).alias("_v"))
+    return parsed.where("_v IS NOT NULL").select(
         "run_id", "dataset", "written_at",
-        _string_field(F.col("_v"), "source_version").alias("source_version"),
-        _string_field(F.col("_v"), "last_sync_run").alias("last_sync_run"),
+        _if_string(F.col("_v.source_version")).alias("source_version"),
+        _if_string(F.col("_v.last_sync_run")).alias("last_sync_run"),
     )
 
 

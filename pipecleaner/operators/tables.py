@@ -20,17 +20,12 @@ from pipecleaner.operators.repair import FILE_KEY, header_fields
 from pipecleaner.operators.scan import join_spread
 
 # Load statuses, in the order they are tested.
+UNREADABLE = "unreadable"
 MISSING = "missing"
 EMPTY = "empty"
 MISSING_COLUMNS = "missing_columns"
 LOADED = "loaded"
 
-# The configuration is a small, fixed table (one row per required column of
-# each configured file); reading more than this many rows means it is not a
-# configuration table.
-MAX_SCHEMA_ROWS = 100_000
-
-
 @dataclass(frozen=True)
 class DatasetSpec:
     """The configured files of an export and their required columns, in order."""
@@ -40,9 +35,7 @@ class DatasetSpec:
     @staticmethod
     def from_table(schemas: DataFrame) -> "DatasetSpec":
         """Build from rows ``(file_name, position, column_name)``; copies count once."""
-        rows = schemas.select("file_name", "position", "column_name").distinct().limit(MAX_SCHEMA_ROWS + 1).collect()
-        if len(rows) > MAX_SCHEMA_ROWS:
-            raise ValueError("the schema table is too large to be a configuration")
+        rows = schemas.select("file_name", "position", "column_name").distinct().collect()
         by_file: dict[str, list[tuple[int, str]]] = {}
         for r in rows:
             by_file.setdefault(r.file_name, []).append((r.position, r.column_name))
@@ -94,16 +87,19 @@ def validate_headers(stripped: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
-def load_status(export_lines: DataFrame, stripped: DataFrame, records: DataFrame, spec: DatasetSpec) -> DataFrame:
+def load_status(
+    export_lines: DataFrame, stripped: DataFrame, records: DataFrame, spec: DatasetSpec, files: DataFrame | None = None
+) -> DataFrame:
     """Status and row count for every delivery and configured file.
 
-    ``records`` is the export reader's output (one row per data record).
-    Statuses are tested in order: missing, empty, missing_columns, loaded.
+    ``records`` has one row per data record.  ``files`` (``batch_id, dataset, file_name, readable``) lists what was
+    delivered; by default, every file that has lines.  Statuses are tested in order: missing, unreadable, empty,
+    missing_columns, loaded.
     """
-    expected = deliveries(export_lines).select(
-        "batch_id", "dataset", F.explode(spec.file_names()).alias("file_name")
-    )
-    present = export_lines.select(*FILE_KEY).distinct().withColumn("_present", F.lit(True))
+    if files is None:
+        files = export_lines.select("batch_id", "dataset", "file_name").distinct().withColumn("readable", F.lit(True))
+    expected = deliveries(files).select("batch_id", "dataset", F.explode(spec.file_names()).alias("file_name"))
+    present = files.select(*FILE_KEY, F.col("readable").alias("_present"))
     counts = records.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("_rows"))
     checks = validate_headers(stripped, spec).select(*FILE_KEY, (F.size("missing_columns") > 0).alias("_bad"))
     out = (
@@ -113,6 +109,7 @@ def load_status(export_lines: DataFrame, stripped: DataFrame, records: DataFrame
     )
     status = (
         F.when(F.col("_present").isNull(), F.lit(MISSING))
+        .when(~F.col("_present"), F.lit(UNREADABLE))
         .when(F.coalesce(F.col("_rows"), F.lit(0)) == 0, F.lit(EMPTY))
         .when(F.coalesce(F.col("_bad"), F.lit(False)), F.lit(MISSING_COLUMNS))
         .otherwise(F.lit(LOADED))
@@ -147,3 +144,16 @@ def table_frame(projected: DataFrame, file_name: str, columns: Sequence[str]) ->
     return rows.select(
         "batch_id", "dataset", *[F.col("cells")[i].alias(c) for i, c in enumerate(columns)]
     )
+
+
+def register_tables(projected: DataFrame, status: DataFrame, spec: DatasetSpec) -> list[str]:
+    """Register every configured table as a view under its lower-cased name; returns the names.
+
+    A view holds ``batch_id``, ``dataset`` and the required columns in configured order, with the rows of the
+    deliveries whose table is loaded.  A table that no delivery has loaded is an empty view.
+    """
+    loaded = status.where(F.col("status") == LOADED).select(*FILE_KEY)
+    rows = projected.join(loaded, list(FILE_KEY), "left_semi")
+    for file_name, columns in spec.files.items():
+        table_frame(rows, file_name, columns).createOrReplaceTempView(table_name_of(file_name))
+    return [table_name_of(file_name) for file_name in spec.files]

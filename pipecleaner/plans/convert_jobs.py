@@ -9,12 +9,11 @@ fails only that dataset, which keeps its previous output.
 
 from __future__ import annotations
 
-import time
-import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pipecleaner.functions.formatting import format_run_time
 from pipecleaner.operators import catalog as cat
@@ -28,8 +27,10 @@ from pipecleaner.plans.export_jobs import (
     ExportRead,
     default_run_time,
 )
-from pipecleaner.session import checkpoint_dir, materialize
+from pipecleaner.session import materialize, output_root
 from pipecleaner.sources.catalog_json import read_catalog_json, write_catalog_json
+from pipecleaner.sources.export_files import read_export_folders
+from pipecleaner.sources.published import finished_keys, write_snapshot
 from pipecleaner.sources.tables import read_table
 
 DEFINITIONS_FILE = "Abilities.csv"
@@ -42,31 +43,37 @@ SKIPPED = "skip"
 FAILED = "failed"
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's outputs under the session's checkpoint folder."""
-    base = checkpoint_dir(spark, fallback_prefix="pipecleaner-")
-    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+@dataclass(frozen=True)
+class CatalogInputs:
+    """What the catalogs of a set of deliveries are built from."""
 
+    definitions: DataFrame
+    links: DataFrame
+    ready: DataFrame  # batch_id, dataset, ready: whether both tables are loaded
+    status: DataFrame  # load status of every configured table
 
-def catalog_inputs(read: ExportRead, spec: tb.DatasetSpec, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Definitions, links and the per-key readiness of both tables.
 
-    ``keys`` is ``("batch_id",)`` per delivery.  Readiness says whether both
-    input tables loaded for the key.
-    """
-    status = tb.load_status(read.export_lines, read.stripped, read.cleaned, spec)
+def catalog_inputs(read: ExportRead, spec: tb.DatasetSpec, files: DataFrame | None = None) -> CatalogInputs:
+    """Definitions and links of the deliveries that have loaded both tables; only these two are scrubbed."""
+    status = materialize(tb.load_status(read.export_lines, read.stripped, read.parsed, spec, files))
     needed = status.where(F.col("file_name").isin(DEFINITIONS_FILE, LINKS_FILE))
     ready = needed.groupBy("batch_id", "dataset").agg(
         (F.sum(F.when(F.col("status") == tb.LOADED, 1).otherwise(0)) == 2).alias("ready")
     )
-    projected = tb.project_contract_cells(read.cleaned, read.stripped, spec)
-    defs_cols = spec.files.get(DEFINITIONS_FILE, DEFINITION_FIELDS)
-    link_cols = spec.files.get(LINKS_FILE, LINK_FIELDS)
-    defs = tb.table_frame(projected, DEFINITIONS_FILE, defs_cols)
-    links = tb.table_frame(projected, LINKS_FILE, link_cols)
-    ready = materialize(ready)
-    ok = ready.where("ready").select(*keys)
-    return materialize(defs.join(ok, list(keys), "left_semi")), materialize(links.join(ok, list(keys), "left_semi")), ready
+    ok = ready.where("ready").select("batch_id")
+    projected = tb.project_contract_cells(read.scrubbed(DEFINITIONS_FILE, LINKS_FILE), read.stripped, spec)
+    projected = materialize(projected.join(ok, "batch_id", "left_semi"))
+    defs = tb.table_frame(projected, DEFINITIONS_FILE, spec.files.get(DEFINITIONS_FILE, DEFINITION_FIELDS))
+    links = tb.table_frame(projected, LINKS_FILE, spec.files.get(LINKS_FILE, LINK_FIELDS))
+    return CatalogInputs(defs, links, ready, status)
+
+
+def converted(inputs: CatalogInputs) -> tuple[DataFrame, DataFrame]:
+    """The catalogs (``CATALOG_OUT``) and the deliveries (``batch_id, dataset``) that have one, maybe an empty one."""
+    built, clashed = delivery_catalog(inputs.definitions, inputs.links)
+    done = inputs.ready.where("ready").select("batch_id", "dataset").join(clashed, "batch_id", "left_anti")
+    done = materialize(done)
+    return materialize(_attach_dataset(built, done).select(*CATALOG_OUT)), done
 
 
 def delivery_catalog(defs: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -90,28 +97,27 @@ def _attach_dataset(catalog: DataFrame, batches: DataFrame) -> DataFrame:
 CATALOG_OUT = ("dataset", "batch_id", "id", "name", "description", "type", "faction_ids")
 
 
+def _written(catalog: DataFrame, done: DataFrame, status: DataFrame, out_dir: str, keys: tuple[str, ...]) -> DataFrame:
+    """Publish the catalogs, keep the load status beside them, and read back what this run has written."""
+    write_snapshot(status, f"{out_dir}/load_status")
+    write_catalog_json(catalog, f"{out_dir}/catalog", keys, done)
+    back = read_catalog_json(catalog.sparkSession, f"{out_dir}/catalog", keys)
+    return back.join(done, list(keys)).select(*CATALOG_OUT)
+
+
 def convert_lines(
     export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str | None = None
 ) -> DataFrame:
     """Each dataset's current delivery converted into its catalog.
 
-    When ``out_dir`` is given the catalog is written there as JSON, one
-    folder per dataset, replacing only the datasets that succeeded.  Only
-    what this run has written is returned; the kept output of a dataset
-    that failed is not.
+    With ``out_dir``, ``catalog`` in it holds the current catalog of every dataset as JSON, and ``load_status`` the
+    status of every configured table, run by run.  A dataset that fails keeps its previous catalog; only what this
+    run has written is returned.
     """
-    current = dl.latest_batch(export_lines).select("dataset", "batch_id")
-    lines = export_lines.join(current.select("batch_id"), "batch_id", "left_semi")
-    read = ExportRead(lines)
-    defs, links, _ = catalog_inputs(read, spec, ("batch_id",))
-    catalog = _attach_dataset(delivery_catalog(defs, links)[0], current).select(*CATALOG_OUT)
-    if out_dir is None:
-        return catalog
-    catalog = materialize(catalog)
-    write_catalog_json(catalog, out_dir, ("dataset",))
-    written = read_catalog_json(catalog.sparkSession, out_dir)
-    replaced = catalog.select("dataset", "batch_id").distinct()
-    return written.join(replaced, "dataset").select(*CATALOG_OUT)
+    current = dl.latest_batch(export_lines).select("batch_id")
+    inputs = catalog_inputs(ExportRead(export_lines.join(current, "batch_id", "left_semi")), spec)
+    catalog, done = converted(inputs)
+    return catalog if out_dir is None else _written(catalog, done, inputs.status, out_dir, ("dataset",))
 
 
 def backfill_lines(export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str | None = None) -> DataFrame:
@@ -119,20 +125,26 @@ def backfill_lines(export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str |
 
     With ``out_dir``, what this run has written there is returned.
     """
-    read = ExportRead(export_lines)
-    defs, links, _ = catalog_inputs(read, spec, ("batch_id",))
-    batches = tb.deliveries(export_lines)
-    catalog = _attach_dataset(delivery_catalog(defs, links)[0], batches)
-    cols = ("batch_id", "dataset", "id", "name", "description", "type", "faction_ids")
-    catalog = catalog.select(*cols)
-    if out_dir is None:
-        return catalog
-    catalog = materialize(catalog)
-    write_catalog_json(catalog, out_dir, ("dataset", "batch_id"))
-    written = read_catalog_json(
-        catalog.sparkSession, out_dir, (("dataset", T.StringType()), ("batch_id", T.LongType()))
-    )
-    return written.join(catalog.select("dataset", "batch_id").distinct(), ["dataset", "batch_id"], "left_semi").select(*cols)
+    inputs = catalog_inputs(ExportRead(export_lines), spec)
+    catalog, done = converted(inputs)
+    catalog = catalog if out_dir is None else _written(catalog, done, inputs.status, out_dir, ("dataset", "batch_id"))
+    return catalog.select("batch_id", *[c for c in CATALOG_OUT if c != "batch_id"])
+
+
+def convert_folders(spark: SparkSession, path: str, schemas: DataFrame, out_dir: str) -> DataFrame:
+    """Folders of export files, ``<path>/<batch_id>/``, each converted into its own catalog.
+
+    All folders are read in one job.  A file that is not UTF-8 is reported as unreadable and stops nothing else.
+    The catalogs and the load status of every configured table are written under ``out_dir``, and each configured
+    table can be queried under its lower-cased name.
+    """
+    spec = tb.DatasetSpec.from_table(schemas)
+    found = read_export_folders(spark, path)
+    read = ExportRead(found.lines)
+    inputs = catalog_inputs(read, spec, found.files)
+    tb.register_tables(tb.project_contract_cells(read.scrubbed(), read.stripped, spec), inputs.status, spec)
+    catalog, done = converted(inputs)
+    return _written(catalog, done, inputs.status, out_dir, ("batch_id",)).drop("dataset")
 
 
 def convert_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,106 +190,77 @@ def write_catalog(spark: SparkSession, folder: str) -> DataFrame:
     from pipecleaner.plans.catalog_jobs import catalog
 
     out = output_root(spark, "catalog_tables")
-    write_catalog_json(catalog(spark, folder), out, ("dataset",))
+    write_catalog_json(materialize(catalog(spark, folder)), out)
     return read_catalog_json(spark, out).select(*cat.CATALOG_COLUMNS)
 
 
+WAVES = 2
+
+
 def sync_lines(
     export_lines: DataFrame,
     spec: tb.DatasetSpec,
     manifests: DataFrame,
     out_dir: str,
     run_ts: Column | None = None,
+    waves: int = WAVES,
 ) -> DataFrame:
-    """Version-gated conversion, then a new state snapshot for what succeeded.
-
-    Steps: read the stored state (``manifests`` plus earlier snapshots under
-    ``out_dir/state``); pass every dataset's current delivery through the
-    gate; convert the gated deliveries; write their catalog JSON (only
-    successful datasets' folders are replaced); then append a state
-    snapshot for those datasets.  State is written after the output, so a
-    run stopped in between redoes only unfinished datasets.
+    """Version-gated conversion; the new state is part of what is written for each dataset.
+
+    The stored state comes from ``manifests`` and from earlier runs into ``out_dir``.  Every dataset's current delivery
+    goes through the gate, and those that pass are converted in ``waves``, dealt by dataset.  A dataset's catalog
+    counts once its record, with the new state, is written after it.  A run that is stopped keeps the waves it has
+    finished: the next run skips their datasets and converts the others.
     """
     spark = export_lines.sparkSession
-    state_dir = f"{out_dir}/state"
     state_rows = manifests.select("run_id", "dataset", "written_at", "manifest")
-    earlier = _read_snapshots(spark, state_dir)
+    earlier = recorded_state(spark, out_dir)
     if earlier is not None:
         state_rows = state_rows.unionByName(earlier)
     state = ss.read_sync_state(state_rows, export_lines)
     current = dl.latest_batch(export_lines).select("dataset", "batch_id")
     versions = dl.read_version(export_lines)
-    every = (
+    gate = ss.changed_datasets(current, versions, state).select("dataset", F.lit(True).alias("gated"))
+    every = materialize(
         current.join(versions.select("batch_id", F.col("version").alias("incoming_version")), "batch_id", "left")
         .join(state.select("dataset", F.col("source_version").alias("stored_version")), "dataset", "left")
-        .select("dataset", "batch_id", "incoming_version", "stored_version")
-    )
-    gate = ss.changed_datasets(current, versions, state).select("dataset", "batch_id")
-    lines = export_lines.join(gate.select("batch_id"), "batch_id", "left_semi")
-    read = ExportRead(lines)
-    defs, links, ready = catalog_inputs(read, spec, ("batch_id",))
-    built, clashed = delivery_catalog(defs, links)
-    catalog = _attach_dataset(built, gate).select(*CATALOG_OUT).persist()
-    counts = catalog.groupBy("dataset").agg(F.count(F.lit(1)).alias("_rows"))
-    succeeded = (
-        ready.where("ready").select("batch_id", "dataset")
-        .join(clashed, "batch_id", "left_anti")
-        .select("dataset", F.lit(True).alias("_ok"))
-    )
-    result = (
-        every.join(gate.select("dataset", F.lit(True).alias("_gated")), "dataset", "left")
-        .join(succeeded, "dataset", "left")
-        .join(counts, "dataset", "left")
-        .select(
-            "dataset", "batch_id", "incoming_version", "stored_version",
-            F.when(F.col("_gated").isNull(), F.lit(SKIPPED))
-            .when(F.col("_ok").isNull(), F.lit(FAILED))
-            .otherwise(F.lit(PROCESSED))
-            .alias("action"),
-            F.when(F.col("_ok").isNotNull() & F.col("_gated").isNotNull(), F.coalesce(F.col("_rows"), F.lit(0)))
-            .otherwise(F.lit(0))
-            .cast("long")
-            .alias("catalog_rows"),
-        )
-        .persist()
+        .join(gate, "dataset", "left")
+        .withColumn("wave", F.when(F.col("gated"), F.pmod(F.xxhash64("dataset"), F.lit(waves))))
     )
-    write_catalog_json(catalog, f"{out_dir}/catalog", ("dataset",))
-    done = result.where(F.col("action") == PROCESSED).select("dataset", "incoming_version")
     ts = run_ts if run_ts is not None else default_run_time(export_lines)
-    _append_snapshot(ss.upsert_sync_state(state, done, ts).join(done.select("dataset"), "dataset", "left_semi"), state_dir)
-    return result
-
-
-def _snapshot_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("run_id", T.LongType()),
-            T.StructField("dataset", T.StringType()),
-            T.StructField("written_at", T.TimestampType()),
-            T.StructField("manifest", T.StringType()),
-        ]
+    counts = [_sync_wave(export_lines, every.where(F.col("wave") == wave), spec, out_dir, ts) for wave in range(waves)]
+    written = reduce(DataFrame.union, counts)
+    action = F.when(F.col("gated").isNull(), SKIPPED).when(F.col("rows").isNull(), FAILED).otherwise(PROCESSED)
+    return every.join(written, "dataset", "left").select(
+        "dataset", "batch_id", "incoming_version", "stored_version", action.alias("action"),
+        F.coalesce("rows", F.lit(0)).cast("long").alias("catalog_rows"),
     )
 
 
-def _read_snapshots(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return spark.read.schema(_snapshot_schema()).parquet(state_dir)
+def _sync_wave(
+    export_lines: DataFrame, gated: DataFrame, spec: tb.DatasetSpec, out_dir: str, run_ts: Column
+) -> DataFrame:
+    """Convert the gated deliveries and write their catalogs, then their new state; ``dataset, rows`` of those that succeed."""
+    lines = export_lines.join(gated.select("batch_id"), "batch_id", "left_semi")
+    catalog, done = converted(catalog_inputs(ExportRead(lines), spec))
+    counts = catalog.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"))
+    state = F.struct(F.col("incoming_version").alias("source_version"), format_run_time(run_ts).alias("last_sync_run"))
+    records = materialize(
+        done.join(counts, "dataset", "left")
+        .join(gated.select("dataset", "incoming_version"), "dataset")
+        .select(
+            "dataset", "batch_id", F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.current_timestamp().alias("written_at"), F.to_json(state).alias("manifest"),
+        )
+    )
+    write_catalog_json(catalog, f"{out_dir}/catalog", ("dataset",), records)
+    return records.select("dataset", "rows")
 
 
-def _append_snapshot(new_state: DataFrame, state_dir: str) -> None:
-    """Append the new state rows as a new snapshot; earlier snapshots stay."""
-    run_id = int(time.time() * 1_000_000)
-    manifest = F.to_json(F.struct("source_version", "last_sync_run"))
-    rows = new_state.select(
-        (F.lit(run_id) * 1000 + F.monotonically_increasing_id() % 1000).alias("run_id"),
-        "dataset",
-        F.current_timestamp().alias("written_at"),
-        manifest.alias("manifest"),
-    )
-    rows.write.mode("append").parquet(state_dir)
+def recorded_state(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The state that finished conversions into ``out_dir`` have left, in the form of manifests."""
+    records = finished_keys(spark, f"{out_dir}/catalog")
+    return records and records.select(F.col("run").cast("long").alias("run_id"), "dataset", "written_at", "manifest")
 
 
 def sync_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,11 +271,3 @@ def sync_datasets(spark: SparkSession, folder: str) -> DataFrame:
         output_root(spark, "sync"),
     )
 
-
-__all__ = [
-    "backfill_catalogs",
-    "convert_dataset",
-    "format_run_time",
-    "sync_datasets",
-    "write_catalog",
-]

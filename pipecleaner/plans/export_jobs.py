@@ -19,7 +19,8 @@ from pipecleaner.operators import deliveries as dl
 from pipecleaner.operators import repair as rp
 from pipecleaner.operators import sync_state as ss
 from pipecleaner.operators import tables as tb
-from pipecleaner.session import materialize
+from pipecleaner.session import materialize, output_root
+from pipecleaner.sources.published import read_snapshot, write_snapshot
 from pipecleaner.sources.tables import read_table
 
 LINES_TABLE = "export_lines"
@@ -68,7 +69,12 @@ class ExportRead:
     @cached_property
     def cleaned(self) -> DataFrame:
         """Scrubbed records of the table files (the marker file is not a table)."""
-        return materialize(rp.clean_cells(self.parsed.where(F.col("file_name") != rp.MARKER_FILE)))
+        return materialize(self.scrubbed())
+
+    def scrubbed(self, *file_names: str) -> DataFrame:
+        """Scrubbed records, not yet written, of the named files or of all table files."""
+        chosen = F.col("file_name").isin(*file_names) if file_names else F.col("file_name") != rp.MARKER_FILE
+        return rp.clean_cells(self.parsed.where(chosen))
 
     @cached_property
     def truncated(self) -> DataFrame:
@@ -164,9 +170,13 @@ def header_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_load_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Load status and row count of every configured table of every delivery."""
-    read = ExportRead(_lines(spark, folder))
-    status = tb.load_status(read.export_lines, read.stripped, read.cleaned, _spec(spark, folder))
+    """Load status and row count of every configured table of every delivery.
+
+    Each configured table can then be queried under its lower-cased name (see ``register_tables``).
+    """
+    read, spec = ExportRead(_lines(spark, folder)), _spec(spark, folder)
+    status = materialize(tb.load_status(read.export_lines, read.stripped, read.parsed, spec))
+    tb.register_tables(tb.project_contract_cells(read.scrubbed(), read.stripped, spec), status, spec)
     return status.select("batch_id", "dataset", "table_name", "status", "rows")
 
 
@@ -174,7 +184,7 @@ def contract_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of loaded tables with only their required columns, in order."""
     read = ExportRead(_lines(spark, folder))
     spec = _spec(spark, folder)
-    status = tb.load_status(read.export_lines, read.stripped, read.cleaned, spec)
+    status = tb.load_status(read.export_lines, read.stripped, read.parsed, spec)
     loaded = status.where(F.col("status") == tb.LOADED).select(*rp.FILE_KEY)
     projected = tb.project_contract_cells(read.cleaned, read.stripped, spec)
     return projected.join(loaded, list(rp.FILE_KEY), "left_semi").select("batch_id", "table_name", "record_no", "cells")
@@ -184,7 +194,7 @@ def nonempty_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered configured tables with at least one record, and their size."""
     read = ExportRead(_lines(spark, folder))
     spec = _spec(spark, folder)
-    rows = read.cleaned.where(F.col("file_name").isin(list(spec.files)))
+    rows = read.parsed.where(F.col("file_name").isin(list(spec.files)))
     counts = rows.groupBy(*rp.FILE_KEY).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("batch_id", tb.table_name_col(F.col("file_name")).alias("table_name"), "rows")
 
@@ -261,12 +271,14 @@ def default_run_time(export_lines: DataFrame) -> Column:
 
 
 def next_sync_state(spark: SparkSession, folder: str, run_ts: Column | None = None) -> DataFrame:
-    """The state after a run in which every gated dataset succeeds."""
+    """The state after a run in which every gated dataset succeeds, written as a new snapshot and read back."""
     lines = _lines(spark, folder)
     state = ss.read_sync_state(read_table(spark, folder, MANIFESTS_TABLE), lines)
     gate = ss.changed_datasets(dl.latest_batch(lines), dl.read_version(lines), state)
     ts = run_ts if run_ts is not None else default_run_time(lines)
-    return ss.upsert_sync_state(state, gate, ts)
+    snapshots = output_root(spark, "state")
+    write_snapshot(ss.upsert_sync_state(state, gate, ts), snapshots)
+    return read_snapshot(spark, snapshots)
 
 
 def manifest_run_times(spark: SparkSession, folder: str) -> DataFrame:

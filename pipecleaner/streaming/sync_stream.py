@@ -11,9 +11,9 @@ the version of the latest earlier delivery that did not fail (a skipped
 delivery carries the state's own version), or the stored version if there
 is none.  So the state is a "last non-failed version" window over the
 dataset's deliveries -- no sequential fold -- and each micro-batch can
-recompute the decisions of the datasets it touched.  Catalogs are written
-for every processed delivery of those datasets, since a late line can change
-the decision on a later delivery; decisions and a state snapshot are replaced
+recompute the decisions of the datasets it touched.  A late line can change
+the decision on a later delivery, so catalogs are written for all processed
+deliveries of those datasets that have none yet or got new lines; decisions and a state snapshot are replaced
 per dataset.
 """
 
@@ -26,26 +26,27 @@ from pyspark.sql.streaming import StreamingQuery
 from pipecleaner.operators import deliveries as dl
 from pipecleaner.operators import sync_state as ss
 from pipecleaner.operators import tables as tb
-from pipecleaner.plans.convert_jobs import _attach_dataset, catalog_inputs, delivery_catalog
+from pipecleaner.plans.convert_jobs import catalog_inputs, converted
 from pipecleaner.plans.export_jobs import ExportRead
+from pipecleaner.session import materialize
 from pipecleaner.sources.catalog_json import write_catalog_json
+from pipecleaner.sources.published import finished_keys
 from pipecleaner.streaming.export_ingest import land, landed_lines
 
 PROCESSED = "processed"
 SKIPPED = "skipped"
 FAILED = "failed"
+KEYS = ("dataset", "batch_id")
 
 
 def decide(lines: DataFrame, spec: tb.DatasetSpec, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decisions per delivery and the catalogs of convertible deliveries.
+    """Decisions per delivery and the catalogs of all convertible deliveries.
 
     ``stored`` is ``read_sync_state`` (``dataset, source_version``).
     Returns ``(decisions, catalog)``.
     """
-    read = ExportRead(lines)
-    defs, links, ready = catalog_inputs(read, spec, ("batch_id",))
-    built, clashed = delivery_catalog(defs, links)
-    ok = ready.where("ready").select("batch_id").join(clashed, "batch_id", "left_anti").withColumn("_ok", F.lit(True))
+    catalog, done = converted(catalog_inputs(ExportRead(lines), spec))
+    ok = done.select("batch_id", F.lit(True).alias("_ok"))
     arrivals = dl.arrivals(lines)
     versions = dl.read_version(lines).select("batch_id", "version")
     d = (
@@ -64,7 +65,6 @@ def decide(lines: DataFrame, spec: tb.DatasetSpec, stored: DataFrame) -> tuple[D
     gate = (F.col("version") == "") | (F.col("version") != F.col("_state"))
     action = F.when(~gate, F.lit(SKIPPED)).when(F.col("_ok"), F.lit(PROCESSED)).otherwise(F.lit(FAILED))
     decisions = d.select("batch_id", "dataset", "version", action.alias("action"), "arrived_at")
-    catalog = _attach_dataset(built, decisions.where(F.col("action") == PROCESSED).select("batch_id", "dataset"))
     return decisions, catalog
 
 
@@ -74,8 +74,15 @@ def sync_batch(batch: DataFrame, epoch_id: int, work_dir: str, spec: tb.DatasetS
     touched = batch.select("dataset").distinct()
     lines = landed_lines(spark, f"{work_dir}/lines", touched, "dataset")
     decisions, catalog = decide(lines, spec, stored)
-    decisions = decisions.persist()
-    write_catalog_json(catalog, f"{work_dir}/catalog", ("dataset", "batch_id"))
+    decisions = materialize(decisions)
+    processed = decisions.where(F.col("action") == PROCESSED).select("dataset", "batch_id")
+    # a catalog is written again only if lines of its own delivery have arrived
+    earlier = finished_keys(spark, f"{work_dir}/catalog")
+    if earlier is not None:
+        same = earlier.select("batch_id").distinct().join(batch.select("batch_id"), "batch_id", "left_anti")
+        processed = processed.join(same, "batch_id", "left_anti")
+    due = materialize(processed)
+    write_catalog_json(catalog.join(due, ["dataset", "batch_id"], "left_semi"), f"{work_dir}/catalog", KEYS, due)
     decisions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(
         f"{work_dir}/decisions"
     )
@@ -89,7 +96,6 @@ def sync_batch(batch: DataFrame, epoch_id: int, work_dir: str, spec: tb.DatasetS
     state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dataset").parquet(
         f"{work_dir}/state"
     )
-    decisions.unpersist()
 
 
 def start_sync(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pipecleaner.operators import repair
 from pipecleaner.operators import sync_state as ss
 from pipecleaner.operators import tables as tb
+from pipecleaner.sources.catalog_json import read_catalog_json
 from pipecleaner.streaming import export_ingest as ing
 from pipecleaner.streaming import sync_stream as sy
 
@@ -111,4 +112,4 @@ def test_late_line_brings_the_catalog_of_a_later_delivery(spark, tmp_path):
     stored = spark.createDataFrame([("ds-a", "v0")], "dataset string, source_version string")
     sy.start_sync(_stream(spark, landing), SPEC, stored, work, ckpt).awaitTermination()
     assert {r.batch_id: r.action for r in sy.sync_decisions(spark, work).collect()} == {1: "processed", 2: "processed"}
-    assert {r.batch_id for r in spark.read.json(f"{work}/catalog").select("batch_id").collect()} == {1, 2}
+    assert {r.batch_id for r in read_catalog_json(spark, f"{work}/catalog", ("dataset", "batch_id")).select("batch_id").collect()} == {1, 2}

@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pipecleaner.operators import deliveries as dl
@@ -7,6 +8,8 @@ from pipecleaner.operators import sync_state as ss
 from pipecleaner.operators import tables as tb
 from pipecleaner.plans import convert_jobs as cv
 from pipecleaner.plans.export_jobs import ExportRead
+from pipecleaner.sources.catalog_json import read_catalog_json, write_catalog_json
+from pipecleaner.sources.published import read_snapshot
 
 SCHEMA = "batch_id long, dataset string, file_name string, line_no int, line string, received_at timestamp"
 T0 = dt.datetime(2026, 1, 1)
@@ -113,11 +116,11 @@ def test_sync_runs_once_then_skips(spark, tmp_path):
     ts = F.lit("2026-02-01 12:00:00.75").cast("timestamp")
     first = {r.dataset: (r.action, r.catalog_rows) for r in cv.sync_lines(lines, SPEC, manifests, out, ts).collect()}
     assert first == {"ds-a": ("processed", 2), "ds-b": ("failed", 0), "ds-c": ("processed", 2)}
-    written = spark.read.json(f"{out}/catalog").select("dataset").distinct().collect()
+    written = read_catalog_json(spark, f"{out}/catalog").select("dataset").distinct().collect()
     assert sorted(r.dataset for r in written) == ["ds-a", "ds-c"]
     second = {r.dataset: r.action for r in cv.sync_lines(lines, SPEC, manifests, out, ts).collect()}
     assert second == {"ds-a": "skip", "ds-b": "failed", "ds-c": "processed"}
-    state = ss.read_sync_state(spark.read.parquet(f"{out}/state"), lines)
+    state = ss.read_sync_state(cv.recorded_state(spark, out), lines)
     runs = {r.dataset: (r.source_version, r.last_sync_run) for r in state.where("has_state").collect()}
     assert runs["ds-a"] == ("2024-01-02 00:00:00", "2026-02-01 12:00:00")
 
@@ -127,7 +130,85 @@ def test_failed_delivery_returns_no_earlier_output(spark, tmp_path):
     converted = lambda rows: cv.convert_lines(spark.createDataFrame(rows, SCHEMA), SPEC, out).collect()
     assert {r.batch_id for r in converted(_delivery(1, "ds-a", "v1"))} == {1}
     assert converted(_delivery(2, "ds-a", "v2", abilities=False)) == []
-    assert spark.read.json(out).count() == 2
+    kept = lambda: read_catalog_json(spark, f"{out}/catalog").count()
+    assert kept() == 2
+    statuses = {(r.batch_id, r.file_name): r.status for r in read_snapshot(spark, f"{out}/load_status").collect()}
+    assert len(statuses) == len(SPEC.files) and statuses[2, "Abilities.csv"] == "missing"
+    # a delivery without inline or linked abilities is a success: the dataset is empty now
+    empty = _delivery(3, "ds-a", "v3")
+    empty = [r for r in empty if r[2] != "Datasheets_abilities.csv" or r[3] == 0]
+    empty.append((3, "ds-a", "Datasheets_abilities.csv", 1, "|".join(["9", "1", "gone", "", "", "", "", ""]) + "|", T0))
+    assert converted(empty) == [] and kept() == 0
+
+
+def test_stopped_write_shows_nothing(spark, tmp_path):
+    out = str(tmp_path / "catalog")
+    entity = "id string, name string, description string, type string, faction_ids array<string>, dataset string"
+    write = lambda rows: write_catalog_json(spark.createDataFrame(rows, entity), out)
+    write([("1", "old", None, "", [], "a b/c"), ("1", "other", "line\n\"q\"", "", ["F"], "d")])
+    rows = spark.createDataFrame([("1", "new", None, "", [], "d"), ("2", "new", None, "", [], "d")], entity)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        stop = F.when(F.col("dataset") == "d", F.raise_error(F.lit("stopped on purpose"))).otherwise("d").cast("string")
+        write_catalog_json(rows, out, finished=rows.select(stop.alias("dataset")))
+    found = {(r.dataset, r.name, r.description, tuple(r.faction_ids)) for r in read_catalog_json(spark, out).collect()}
+    assert found == {("a b/c", "old", None, ()), ("d", "other", 'line\n"q"', ("F",))}
+
+
+def test_stopped_sync_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+    rows = [row for i in range(6) for row in _delivery(i, f"ds-{i}", "v1")]
+    lines, none = spark.createDataFrame(rows, SCHEMA), _manifests(spark, [])
+    out, wave, done = str(tmp_path / "sync"), cv._sync_wave, []
+
+    def stop_in_the_second(*args):
+        if done:
+            raise KeyboardInterrupt
+        done.extend(r.dataset for r in wave(*args).collect())
+
+    monkeypatch.setattr(cv, "_sync_wave", stop_in_the_second)
+    with pytest.raises(KeyboardInterrupt):
+        cv.sync_lines(lines, SPEC, none, out)
+    monkeypatch.undo()
+    assert 0 < len(done) < 6
+    again = {r.dataset: r.action for r in cv.sync_lines(lines, SPEC, none, out).collect()}
+    assert again == {f"ds-{i}": "skip" if f"ds-{i}" in done else "processed" for i in range(6)}
+    assert read_catalog_json(spark, f"{out}/catalog").count() == 12
+
+
+def test_folders_with_files_that_are_not_utf8(spark, tmp_path):
+    # made-up deliveries; some bytes are damaged on purpose, far behind the start of a file
+    rows = [row for i in range(4) for row in _delivery(i, f"ds-{i}", "v1")]
+    texts = {}
+    for batch, _, name, number, line, _ in rows:
+        texts.setdefault((batch, name), []).append((number, line))
+    for (batch, name), lines in texts.items():
+        data = "\n".join(line for _, line in sorted(lines)).encode()
+        if (batch, name) in ((1, "Abilities.csv"), (2, "Factions.csv")):
+            data += b"\n" * 3000 + b"\xff"
+        (tmp_path / "in" / str(batch)).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / str(batch) / name).write_bytes(data)
+    (tmp_path / "in" / "3" / "Factions.csv").write_bytes(b"\n")
+    schemas = spark.createDataFrame([(f, i, c) for f, cols in SPEC.files.items() for i, c in enumerate(cols)], "file_name string, position int, column_name string")
+    out = str(tmp_path / "out")
+    found = cv.convert_folders(spark, str(tmp_path / "in"), schemas, out).collect()
+    same = cv.backfill_lines(spark.createDataFrame(rows, SCHEMA), SPEC).where("batch_id <> 1").drop("dataset").collect()
+    key = lambda r: (r.batch_id, r.id, r.name, r.description, r.type, sorted(r.faction_ids))
+    assert sorted(map(key, found)) == sorted(map(key, same)) and {r.batch_id for r in found} == {0, 2, 3}
+    status = {(r.batch_id, r.table_name): r.status for r in read_snapshot(spark, f"{out}/load_status").collect()}
+    assert status[1, "abilities"] == "unreadable" and status[1, "datasheets_abilities"] == "loaded"
+    assert status[3, "factions"] == "empty" and status[2, "factions"] == "unreadable"
+    assert {r.batch_id for r in spark.sql("SELECT DISTINCT batch_id FROM abilities").collect()} == {0, 2, 3}
+
+
+def test_manifests_are_whole_json_objects(spark):
+    # Made-up manifests: trailing text is not readable, a repeated key is (the last one counts).
+    texts = {
+        "whole": '{"source_version": "v1"}', "junk": '{"source_version": "v1"} junk', "bracket": '{"source_version": "v1"}]',
+        "two": '{"source_version": "v1"}, {"source_version": "v1"}', "repeated": '{"source_version": "v0", "source_version": "v1"}',
+        "quotes": "{'source_version': 'v1'}", "null": "null", "empty": "", "spaced": ' \n{"source_version": "v1", "x": {"a": 1, "a": 2}} ',
+    }
+    m = _manifests(spark, [(1, name, T0, text) for name, text in texts.items()])
+    state = {r.dataset for r in ss.read_sync_state(m, m).collect() if r.has_state and r.source_version == "v1"}
+    assert state == {"whole", "repeated", "spaced"}
 
 
 def test_unchanged_version_is_not_stale(spark):
