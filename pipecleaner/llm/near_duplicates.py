@@ -13,8 +13,10 @@ in common; a group is everything reachable by links.  No pair is missed:
   widespread shingles come last, so boilerplate rarely makes candidates.
   Documents near the lower edge of their band are sketched for both bands;
   below 64 shingles every shingle is a block of its own.
-* Pairs that share a block are first compared by short bit sketches, whose
-  Hamming distance is at most the symmetric difference too, then verified.
+* Pairs that share a block are first compared by bit sketches, whose Hamming
+  distance is at most the symmetric difference too, then verified.  A sketch has
+  as many bits as its set has shingles or more, so that those of different long
+  texts differ as clearly as those of short ones; the longer of two is folded.
 * A block is not paired in full at once.  Its members are first verified
   against the least changed of them; only members still in different groups are
   then compared with one another, by folded sketches while they are joined.
@@ -41,7 +43,7 @@ from pipecleaner.llm.words import mix, shingles, slices, word_hashes
 from pipecleaner.session import materialize
 
 SMALL = 64
-SKETCH_WORDS = 32  # 64-bit words of the short sketch
+SKETCH_WORDS = 32  # 64-bit words of a sketch, at least
 FOLDED_WORDS = 4  # of the same sketch folded
 WIDESPREAD_SHARE = 0.001  # of all documents; only orders the blocks and changes no result
 MOST_WIDESPREAD = 100_000
@@ -58,8 +60,17 @@ def _sets(batch: pa.RecordBatch, width: int):
     return found, text, at, np.stack([np.bitwise_xor.reduceat(mix(found), at), np.add.reduceat(found, at)])
 
 
+def _parities(found: np.ndarray, text: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The texts' sketches one after another: shingles flip the bit that their last digits name."""
+    sketch = np.zeros(words.sum(), np.uint64)
+    bit = found & (64 * words[text] - 1).astype(np.uint64)
+    start = np.cumsum(words) - words
+    np.bitwise_xor.at(sketch, start[text] + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return sketch
+
+
 def _measured(width: int):
-    """Size, name and short sketch of each document's set, and (with a null id) shingles that many texts of a slice share."""
+    """Size, name and sketches of each document's set, and (with a null id) shingles that many texts of a slice share."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -67,24 +78,28 @@ def _measured(width: int):
             table = np.zeros((3, batch.num_rows), np.int64)
             table[0] = np.bincount(text, minlength=batch.num_rows)
             table[1:, text[at]] = names.view(np.int64)
-            sketch = np.zeros((batch.num_rows, SKETCH_WORDS), np.uint64)
-            bit = found % np.uint64(64 * SKETCH_WORDS)
-            np.bitwise_xor.at(sketch, (text, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+            words = np.maximum(SKETCH_WORDS, 1 << np.ceil(np.log2(np.maximum(table[0], 1) / 64)).clip(0).astype(np.int64))
+            few = np.full_like(words, FOLDED_WORDS)
             shared, times = np.unique(found, return_counts=True)
             often = times >= max(3, 2 * WIDESPREAD_SHARE * batch.num_rows)
             shared, times = shared[often].view(np.int64), times[often]
             ids = pa.concat_arrays([batch.column("id"), pa.nulls(len(times), pa.int64())])
-            ends = np.minimum(np.arange(len(ids) + 1), batch.num_rows) * SKETCH_WORDS
-            sketches = pa.ListArray.from_arrays(ends.astype(np.int32), sketch.ravel().view(np.int64))
+            lists = [
+                pa.ListArray.from_arrays(
+                    np.append(0, np.cumsum(np.append(n, np.zeros_like(times)))).astype(np.int32),
+                    _parities(found, text, n).view(np.int64),
+                )
+                for n in (words, few)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
                     ids,
                     pa.array(np.append(table[0], times)),
                     pa.array(np.append(table[1], shared)),
                     pa.array(np.append(table[2], np.zeros_like(times))),
-                    sketches,
+                    *lists,
                 ],
-                ["id", "n", "set_a", "set_b", "sketch"],
+                ["id", "n", "set_a", "set_b", "sketch", "folded"],
             )
 
     return measure
@@ -156,12 +171,21 @@ def _listed(width: int):
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose short sketches are as close as those of linked documents."""
+    """The pairs ``(a, b)`` whose sizes and sketches are as close as those of linked documents."""
     side = lambda name: sketches.select(F.col("id").alias(name), F.struct("n", "sketch").alias(f"{name}_of"))
-    differ = F.zip_with("a_of.sketch", "b_of.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    sizes = pairs.join(side("a"), "a").join(side("b"), "b").where(
+        100 * F.least("a_of.n", "b_of.n") >= percent * F.greatest("a_of.n", "b_of.n")
+    )
+    # sizes this close differ by one doubling of the sketch at most
+    words = F.least(F.size("a_of.sketch"), F.size("b_of.sketch"))
+
+    def level(sketch: str) -> Column:
+        halves = [F.slice(sketch, start, words) for start in (F.lit(1), words + 1)]
+        return F.when(F.size(sketch) == words, F.col(sketch)).otherwise(F.zip_with(*halves, lambda x, y: x.bitwiseXOR(y)))
+
+    differ = F.zip_with(level("a_of.sketch"), level("b_of.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     distance = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
-    most = (100 - percent) * F.least("a_of.n", "b_of.n")
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(percent * distance <= most).select("a", "b")
+    return sizes.where(percent * distance <= (100 - percent) * F.least("a_of.n", "b_of.n")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -207,7 +231,7 @@ def near_duplicate_groups(
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column), F.lit("")).alias("text")
     named = docs.select(F.coalesce(F.col(id_column), F.lit(_NO_ID)).alias("id"), text)
-    measured = materialize(named.mapInArrow(_measured(width), "id long, n long, set_a long, set_b long, sketch array<long>"))
+    measured = materialize(named.mapInArrow(_measured(width), "id long, n long, set_a long, set_b long, sketch array<long>, folded array<long>"))
     common = spark.sparkContext.broadcast(_widespread(measured))
 
     of_set = ["set_a", "set_b"]
@@ -218,7 +242,7 @@ def near_duplicate_groups(
     firsts = sets.select(F.col("first").alias("id")).distinct()
     # copies of a set meet in all their blocks; only its first document goes on
     shared = materialize(_shared(_shared(keys).join(firsts, "id", "left_semi")))
-    sketches = materialize(sizes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "sketch"))
+    sketches = materialize(sizes.join(shared.select("id").distinct(), "id", "left_semi").select("id", "n", "sketch", "folded"))
 
     def links(pairs: DataFrame) -> DataFrame:
         near = materialize(_plausible(pairs, sketches, percent))
@@ -247,9 +271,7 @@ def near_duplicate_groups(
 
 def _folded(sketches: DataFrame) -> DataFrame:
     """Size and folded sketch of each document: still a parity sketch, small enough to travel with every block."""
-    words = range(0, SKETCH_WORDS, FOLDED_WORDS)
-    folded = [reduce(Column.bitwiseXOR, [F.col("sketch")[i + j] for j in words]) for i in range(FOLDED_WORDS)]
-    return sketches.select("id", "n", *[word.alias(f"fold_{i}") for i, word in enumerate(folded)])
+    return sketches.select("id", "n", *[F.col("folded")[i].alias(f"fold_{i}") for i in range(FOLDED_WORDS)])
 
 
 def _apart(members: DataFrame, groups: DataFrame, folded: DataFrame) -> DataFrame:
