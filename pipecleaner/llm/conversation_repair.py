@@ -282,7 +282,8 @@ def repair_conversations(turns: DataFrame, id_column: str = "conv_id") -> DataFr
         .when(F.col("fault") == "truncated", F.upper(initial))
         .otherwise(initial)
     )
-    order = ["id", "turn", "role", "text", F.coalesce("fault", F.lit(""))]
+    # of equal turns the one that repeats no other comes first
+    order = ["id", "turn", "role", "text", F.coalesce(F.col("fault") == "duplicate", F.lit(False))]
     ranged = rows.withColumn("fault", fault).withColumn("letter", letter).repartitionByRange(*order)
     placed = materialize(ranged.sortWithinPartitions(*order).withColumn("task", F.spark_partition_id()))
 

@@ -59,8 +59,9 @@ def test_repairs_are_the_cheapest(spark):
             role = pick.choice(["user", "assistant", "system", "tool", None, "user", "assistant"])
             text = pick.choice(["Yes.", "No!", "why", " \n", None, f"Turn {turn}?", "Long " * 3 + "end."])
             rows.append((conversation, pick.choice([turn, turn, turn, 2, None]), role, text, "x", 1))
+    rows += [(500, 0, "user", "cut short", "x", 1)] * 3 + [(500, 1, "assistant", "Yes.", "x", 1)]
     found, number = repaired(spark.createDataFrame(rows, SCHEMA))
-    assert number == len(found) == 120
+    assert number == len(found) == 121 and found[500].audit == "KDDK"
     for conversation, row in found.items():
         of = sorted((t is not None, t or 0, r or " ", x or " ") for c, t, r, x, *_ in rows if c == conversation)
         turns = [(role, text) for *_, role, text in of]
