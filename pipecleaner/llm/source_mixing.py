@@ -7,12 +7,14 @@ inverse gives the time at which the word at any place of the source's
 sequence is used.  A source that is asked for more than it has repeats whole
 passes; the last pass ends where the target is met, inside one document.
 
-Within a source documents follow in hashed order.  Their places come from a
-running sum over small hashed buckets plus the buckets' totals, so a large
-source is spread over many tasks.  One row per source reaches the driver.
+Within a source documents follow in hashed order, however many there are.
+Their places come from a running sum over small ranges of the hash plus the
+ranges' totals, so a large source is spread over many tasks.  One row per
+source reaches the driver.
 
 A null text has no words and is never taken.  Null sources form one source,
-last in order.  Rows that repeat an id are mixed on their own.
+last in order.  Rows that repeat an id, and rows without one, are mixed on
+their own.
 """
 
 from __future__ import annotations
@@ -55,8 +57,9 @@ def _when(share: Column, first: Column) -> Column:
 def _bucketed(words: DataFrame, sources: DataFrame) -> DataFrame:
     """Add ``place``: words of the same source before each row, in hashed order."""
     buckets = 1 + words.count() // DOCS_PER_BUCKET
+    upper = F.shiftright("order", 32) + 2**31  # 0 to 2**32 - 1, in the order of the hash
     rows = words.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).withColumn(
-        "bucket", F.pmod(F.shiftright("order", 20), F.lit(buckets))
+        "bucket", F.shiftright(upper * buckets, 32)
     )
     earlier = Window.partitionBy("number").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = rows.groupBy("number", "bucket").agg(F.sum("size").alias("total"))
@@ -68,14 +71,13 @@ def _bucketed(words: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(
-    docs: DataFrame, seed: int = 0, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
-) -> DataFrame:
-    """One row per document: id, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
+def _content(text_column: str, source_column: str) -> Column:
+    """Tells apart rows that repeat an id."""
+    return F.xxhash64(F.coalesce(F.col(text_column), F.lit("")), F.col(source_column))
 
-    ``positions`` holds the training time of each use of the document, so it
-    is empty for one that is not taken.  Rows are sorted by first use.
-    """
+
+def _mixed(docs: DataFrame, seed: int, id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """What ``mix_sources`` returns, unsorted, with ``id`` and ``row``, which name the document."""
     text = F.coalesce(F.col(text_column), F.lit(""))
     words = materialize(
         docs.select(
@@ -83,7 +85,7 @@ def mix_sources(
             F.col(source_column).alias("source"),
             F.size(F.array_remove(F.split(text, SPACE), "")).cast("long").alias("size"),
             F.xxhash64(F.col(id_column), F.lit(seed)).alias("order"),
-            F.crc32(text.cast("binary")).alias("row"),
+            _content(text_column, source_column).alias("row"),
         )
     )
     found = words.groupBy("source").agg(F.sum("size").alias("size")).collect()
@@ -101,18 +103,31 @@ def mix_sources(
     share = lambda use: F.least(F.lit(1.0), F.try_divide(use * F.col("source_size") + F.col("place"), "target"))
     times = F.transform(F.sequence(F.lit(0).cast("long"), uses - 1), lambda use: _when(share(use), F.col("first")))
     never = F.array().cast("array<double>")
+    return _bucketed(words, sources).select(
+        "id",
+        "row",
+        "size",
+        "source_size",
+        "target",
+        F.when(F.col("size") > 0, passes * F.col("size") + partial).otherwise(0).cast("long").alias("taken"),
+        F.when((F.col("size") > 0) & (uses > 0), times).otherwise(never).alias("positions"),
+    )
+
+
+def mix_sources(
+    docs: DataFrame, seed: int = 0, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
+) -> DataFrame:
+    """One row per document: id, ``size``, ``source_size``, ``target``, ``taken`` and ``positions``.
+
+    ``positions`` holds the training time of each use of the document, so it
+    is empty for one that is not taken.  Rows are sorted by first use.
+    """
+    mixed = _mixed(docs, seed, id_column, text_column, source_column)
+    first = F.get("positions", F.lit(0))
     return (
-        _bucketed(words, sources)
-        .select(
-            F.col("id").alias(id_column),
-            "size",
-            "source_size",
-            "target",
-            F.when(F.col("size") > 0, passes * F.col("size") + partial).otherwise(0).cast("long").alias("taken"),
-            F.when((F.col("size") > 0) & (uses > 0), times).otherwise(never).alias("positions"),
-        )
-        .repartitionByRange(F.get("positions", F.lit(0)), id_column)
-        .sortWithinPartitions(F.get("positions", F.lit(0)), id_column)
+        mixed.select(F.col("id").alias(id_column), "size", "source_size", "target", "taken", "positions")
+        .repartitionByRange(first, id_column)
+        .sortWithinPartitions(first, id_column)
     )
 
 
@@ -121,18 +136,22 @@ def training_order(docs: DataFrame, seed: int = 0, id_column: str = "doc_id", te
     """The mixed documents with all their columns, once for each use, sorted by training time.
 
     Documents that are not taken are left out; one that a target ends in
-    stays whole.  Rows without an id are left out, as are extra rows of an id.
+    stays whole.  Rows that agree in id, text and source have the uses of all
+    of them together; which of them stands for a use is left open.
     """
     used = (
-        mix_sources(docs, seed, id_column, text_column, source_column)
-        .groupBy(F.col(id_column).alias("id"))
-        .agg(F.max_by("positions", F.size("positions")).alias("positions"))
+        _mixed(docs, seed, id_column, text_column, source_column)
+        .where(F.size("positions") > 0)
+        .groupBy(F.col("id").alias("used_id"), F.col("row").alias("used_row"))
+        .agg(F.array_sort(F.flatten(F.collect_list("positions"))).alias("positions"))
     )
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col(id_column).alias("id"), _content(text_column, source_column).alias("row"))
+    use = ["time", "id", "row", "number"]
     return (
-        rows.join(used.where(F.size("positions") > 0), "id")
-        .select("doc", "id", F.explode("positions").alias("time"))
-        .repartitionByRange("time", "id")
-        .sortWithinPartitions("time", "id")
+        rows.join(used, (F.col("row") == F.col("used_row")) & F.col("id").eqNullSafe(F.col("used_id")))
+        .select("doc", "id", "row", F.posexplode("positions").alias("number", "time"))
+        .repartitionByRange(*use)
+        .dropDuplicates(use)  # equal rows have each met the uses of all; they lie side by side
+        .sortWithinPartitions(*use)
         .select("doc.*")
     )

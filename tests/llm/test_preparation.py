@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pipecleaner.llm import source_mixing
 from pipecleaner.llm.byte_bpe import decoded, encode_texts, packed, read_ranks
 from pipecleaner.llm.chat_transcripts import fit_roles, parse_transcripts, plain
 from pipecleaner.llm.quality_rules import measure_quality
@@ -60,15 +61,52 @@ def test_mixing(spark, documents):
         assert all(0 <= t <= 1 for t in r.positions)
         taken[r.source_size, r.target] += r.taken
     assert all(abs(words_taken - target) <= 1 for (_, target), words_taken in taken.items())
-    ordered = training_order(documents(rows))
-    assert ordered.columns == ["doc_id", "text", "source", "n_words", "id"]
-    assert Counter(r.doc_id for r in ordered.collect()) == Counter(
-        {r.doc_id: len(r.positions) for r in got if r.positions and r.doc_id is not None}
-    )
     assert mix_sources(documents(rows).limit(0)).count() == 0
     assert [(r.taken, r.positions) for r in mix_sources(documents([(1, None), (2, " ")])).collect()] == [(0, []), (0, [])]
 
 
+def test_mixing_matches_a_plain_model(spark, documents):
+    rows = [(i, "word " * (1 + i % 17)) for i in range(200)] + [(None, "no id"), (5, "word " * 6), (300, "long " * 20_000)]
+    table = documents(rows)
+    hashed = table.select("source", F.size(F.split(F.trim("text"), " ")).alias("size"), F.xxhash64("doc_id", F.lit(0)).alias("order"), "doc_id")
+    by_source = defaultdict(list)
+    for r in hashed.collect():
+        by_source[r.source].append((r.order, r.doc_id, r.size))
+    names = sorted(by_source, key=lambda s: (s is None, s or ""))
+    sizes = [sum(size for *_, size in by_source[name]) for name in names]
+    want = Counter()
+    for number, target in enumerate(target_sizes(sizes, [1, 2, 3, 1][: len(names)])):
+        place, total = 0, sizes[number]
+        rest = round(target - target // total * total)
+        for _, doc_id, size in sorted(by_source[names[number]], key=lambda r: r[0]):
+            want[doc_id, size, total, int(target // total * size + max(0, min(size, rest - place)))] += 1
+            place += size
+    got = mix_sources(table).collect()
+    assert Counter((r.doc_id, r.size, r.source_size, r.taken) for r in got) == want
+    first = {total: (1.5, 1.0, 0.5)[number % 3] for number, total in enumerate(sizes)}
+    for r in got:  # words demanded until each use lie one pass apart
+        demanded = [(first[r.source_size] * t + (1 - first[r.source_size]) * t * t) * r.target for t in r.positions]
+        assert all(abs(b - a - r.source_size) < 1e-3 for a, b in zip(demanded, demanded[1:]))
+
+
+def test_order_does_not_depend_on_the_number_of_tasks(documents, monkeypatch):
+    table = documents([(i, "word " * (1 + i % 17)) for i in range(200)])
+    once = sorted(map(tuple, mix_sources(table).collect()))
+    monkeypatch.setattr(source_mixing, "DOCS_PER_BUCKET", 9)
+    assert sorted(map(tuple, mix_sources(table).collect())) == once
+
+
+def test_training_order_has_every_use_of_every_row(documents):
+    rows = [(i, "word " * (1 + i % 17)) for i in range(300)]
+    rows += [(400, None), (401, "  "), (4, "same id"), (5, "word " * 6), (5, "word " * 6), (None, "no id here"), (None, "nor here, though longer")]
+    ordered = training_order(documents(rows))
+    assert ordered.columns == ["doc_id", "text", "source", "n_words", "id"]
+    want = Counter()
+    for r in mix_sources(documents(rows)).collect():
+        want[r.doc_id, r.size] += len(r.positions)
+    assert Counter((r.doc_id, len(words(r.text))) for r in ordered.collect()) == +want
+
+
 def test_permutation_is_one_to_one(spark):
     for n in (1, 2, 7, 97, 1000):
         assert sorted(r[0] for r in spark.range(n).select(permuted(F.col("id"), n, 4)).collect()) == list(range(n))
