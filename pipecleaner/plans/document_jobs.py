@@ -33,7 +33,7 @@ def load_tables(read: ExportRead, spec: tb.DatasetSpec) -> LoadedTables:
     return LoadedTables(materialize(rows.join(loaded, ["batch_id", "file_name"], "left_semi").drop("record_no")), status, spec)
 
 
-def _current(export_lines: DataFrame) -> DataFrame:
+def current_deliveries(export_lines: DataFrame) -> DataFrame:
     return export_lines.join(dl.latest_batch(export_lines).select("batch_id"), "batch_id", "left_semi")
 
 
@@ -136,7 +136,7 @@ def _published(documents: DataFrame, finished: DataFrame, folder: str) -> DataFr
 
 def publish_all(export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str) -> DataFrame:
     """Write every kind of document for each dataset's current delivery; one row per dataset and kind."""
-    read = ExportRead(_current(export_lines))
+    read = ExportRead(current_deliveries(export_lines))
     tables = load_tables(read, spec)
     catalog, done = converted(catalog_inputs(read, spec))
     write_snapshot(tables.status, f"{out_dir}/load_status")
@@ -155,13 +155,13 @@ def publish_all(export_lines: DataFrame, spec: tb.DatasetSpec, out_dir: str) ->
     return reduce(DataFrame.union, [report(kind, *found) for kind, found in written.items()])
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, tb.DatasetSpec]:
+def read_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, tb.DatasetSpec]:
     return read_table(spark, folder, LINES_TABLE), tb.DatasetSpec.from_table(read_table(spark, folder, SCHEMAS_TABLE))
 
 
 def _build(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    lines, spec = _inputs(spark, folder)
-    tables, out = load_tables(ExportRead(_current(lines)), spec), output_root(spark, "documents")
+    lines, spec = read_inputs(spark, folder)
+    tables, out = load_tables(ExportRead(current_deliveries(lines)), spec), output_root(spark, "documents")
     write_snapshot(tables.status, f"{out}/load_status")
     return publish_kind(tables, kind, out)
 
@@ -193,16 +193,16 @@ def build_keywords(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All kinds of documents for every dataset, and what was written or failed."""
-    return publish_all(*_inputs(spark, folder), output_root(spark, "documents"))
+    return publish_all(*read_inputs(spark, folder), output_root(spark, "documents"))
 
 
 def broken_references(spark: SparkSession, folder: str) -> DataFrame:
     """Links between the tables of each delivery that lead nowhere and would leave holes in the documents."""
-    lines, spec = _inputs(spark, folder)
+    lines, spec = read_inputs(spark, folder)
     return dc.dangling_references(load_tables(ExportRead(lines), spec))
 
 
 def changes_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """What each delivery added, removed or changed, so that users see which rules and points an update touched."""
-    lines, spec = _inputs(spark, folder)
+    lines, spec = read_inputs(spark, folder)
     return dc.delivery_changes(load_tables(ExportRead(lines), spec), dl.arrivals(lines))
