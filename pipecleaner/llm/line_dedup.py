@@ -8,12 +8,16 @@ documents hold loses all its lines but those in the largest document id.
 reference counts per key, and cuckoo filters, one per shard of keys, of the
 keys to drop.  Inserting or deleting documents recounts only the keys they
 hold and adds or removes filter entries as keys cross the threshold, so a
-deletion brings lines back.  To clean documents, their keys are tested
-against the filters where they are read; only hits, verified with the exact
-counts, are shuffled.  Filters are broadcast in passes of bounded size.
+deletion brings lines back.  Once repeated keys outgrow their shards, the
+filters are built anew from the exact counts, with more shards.  To clean
+documents, the keys they were inserted with are tested against the filters
+where they are read; only hits, verified with the exact counts, are shuffled.
+Filters are broadcast in passes of bounded size.  Documents that the index
+does not hold stay whole: insert them first.
 
 A null text counts as one empty line.  Rows that repeat an id count as one
 document, as do all rows without an id, whose id orders before any other.
+Ids are whole numbers.
 """
 
 from __future__ import annotations
@@ -117,32 +121,40 @@ class LineIndex:
         held = _named(docs, id_column, text_column).mapInArrow(_held, "key_a long, key_b long, id long")
         references = materialize(held)
         counts = materialize(_counted(references))
-        repeated = counts.where(F.col("n_docs") >= MIN_DOCS)
         none = docs.sparkSession.createDataFrame([], "shard long, filter binary")
-        index = cls(references, counts, none, 1 + repeated.count() // KEYS_PER_SHARD, id_column, text_column)
-        return replace(index, filters=index._refiltered(repeated.select(*KEY, F.lit(True).alias("added"))))
+        index = cls(references, counts, none, 0, id_column, text_column)
+        return index._sharded(counts.where(F.col("n_docs") >= MIN_DOCS).count())
+
+    def _sharded(self, repeated: int) -> LineIndex:
+        """With new filters for all keys to drop, whose number is ``repeated``."""
+        keys = self.counts.where(F.col("n_docs") >= MIN_DOCS).select(*KEY, F.lit(True).alias("added"))
+        index = replace(self, filters=self.filters.limit(0), shards=1 + repeated // KEYS_PER_SHARD)
+        return replace(index, filters=index._refiltered(keys))
 
     def insert(self, docs: DataFrame) -> LineIndex:
         """With further documents; a document that is already held gains the lines."""
         held = _named(docs, self.id_column, self.text_column).mapInArrow(_held, "key_a long, key_b long, id long")
         new = materialize(held)
-        return self._recounted(self.references.union(new).distinct(), new.select(*KEY).distinct())
+        return self._recounted(self.references.union(new), new.select(*KEY).distinct())
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """Without the documents that ``ids`` names."""
         gone = ids.select(F.coalesce(F.col(self.id_column), F.lit(_NO_ID)).alias("id")).distinct()
         touched = self.references.join(gone, "id", "left_semi").select(*KEY).distinct()
-        return self._recounted(self.references.join(gone, "id", "left_anti").select(*KEY, "id"), touched)
+        return self._recounted(materialize(self.references.join(gone, "id", "left_anti").select(*KEY, "id")), touched)
 
     def _recounted(self, references: DataFrame, touched: DataFrame) -> LineIndex:
-        references, touched = materialize(references), materialize(touched)
+        touched = materialize(touched)
         recounted = materialize(_counted(references.join(touched, KEY, "left_semi")))
         counts = materialize(self.counts.join(touched, KEY, "left_anti").unionByName(recounted))
         often = F.col("n_docs") >= MIN_DOCS
+        index, repeated = replace(self, references=references, counts=counts), counts.where(often).count()
+        if repeated > 2 * self.shards * KEYS_PER_SHARD:
+            return index._sharded(repeated)
         before, now = self.counts.where(often).join(touched, KEY, "left_semi"), recounted.where(often)
         added = now.join(before, KEY, "left_anti").select(*KEY, F.lit(True).alias("added"))
         removed = before.join(now, KEY, "left_anti").select(*KEY, F.lit(False).alias("added"))
-        return replace(self, references=references, counts=counts, filters=self._refiltered(added.union(removed)))
+        return replace(index, filters=self._refiltered(added.union(removed)))
 
     def _refiltered(self, changes: DataFrame) -> DataFrame:
         sharded = changes.withColumn("shard", F.pmod("key_b", F.lit(self.shards)).cast("long"))

@@ -9,6 +9,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from pipecleaner.llm import line_dedup
 from pipecleaner.llm.components import connected_components
 from pipecleaner.llm.exact_dedup import drop_copies, label_copies
 from pipecleaner.llm.line_dedup import LineIndex
@@ -187,6 +188,19 @@ def test_line_index_inserts_and_deletes(spark, documents):
     assert clean(index, rows[:4]) == without_lines(rows[:4])
 
 
+def test_line_filters_grow_with_their_keys(documents, monkeypatch):
+    monkeypatch.setattr(line_dedup, "KEYS_PER_SHARD", 8)
+    lines = [f"line {i} that many of these made-up documents share" for i in range(60)]
+    rows = [(i, "\n".join(lines[: 3 + i])) for i in range(40)] + [(50, "\n".join(lines)), (50, lines[0]), (51, lines[0] * 20_000)]
+    first, unique = rows[:6], [r for r in rows if r != (50, lines[0])]
+    index = LineIndex.of(documents(first))
+    grown = index.insert(documents(rows[6:]))
+    assert index.shards == 1 < grown.shards
+    assert sorted(map(tuple, grown.clean(documents(unique)).collect())) == without_lines(unique)
+    # a document that is not held stays whole
+    assert [r.n_dropped for r in grown.clean(documents([(99, lines[0])])).collect()] == [0]
+
+
 def test_empty_tables(spark, documents):
     none = documents([(1, "x")]).limit(0)
     assert label_copies(none).count() == near_duplicate_groups(none).count() == 0
