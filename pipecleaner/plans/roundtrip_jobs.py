@@ -2,7 +2,7 @@
 
 Used to prove the reader on real text: a table is rendered as a pipe
 export (its text fields keep their newlines, so records break over several
-physical lines), the file is read in several splits, and every record must
+physical lines), written in pieces by many tasks and read in several splits, and every record must
 come back whole.
 """
 
@@ -16,7 +16,7 @@ from pipecleaner.sources.export_files import read_export_files
 
 
 def read_rendered_documents(spark: SparkSession, path: str, split_bytes: int = 64 * 1024) -> DataFrame:
-    """``doc_id, text`` of every record of the rendered documents export at ``path``.
+    """``doc_id, text`` of every record of the rendered documents export, whose pieces lie in ``path``.
 
     ``split_bytes`` caps the size of a read split so that even a small file
     is read by several tasks and records cross split edges.
@@ -24,7 +24,7 @@ def read_rendered_documents(spark: SparkSession, path: str, split_bytes: int = 6
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     try:
-        lines = read_export_files(spark, path, batch_id=0, dataset="documents").persist()
+        lines = read_export_files(spark, path, batch_id=0, dataset="documents", pieces=True).persist()
         lines.count()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
