@@ -4,18 +4,21 @@ Lines arrive in any order: deliveries interleave, some lines come days
 after the rest of their file and re-sent chunks repeat lines.  Every
 micro-batch
 
-1. lands its lines under ``lines/epoch=<id>/batch_id=<delivery>`` (the
-   epoch folder is overwritten if the batch is replayed, so a restart never
+1. lands its lines under ``lines/epoch=<id>`` and notes whose they are (the
+   epoch folders are overwritten if the batch is replayed, so a restart never
    lands a batch twice),
-2. re-reads all landed lines of the deliveries it touched and runs the
-   export reader over them, and
-3. replaces those deliveries' records and load statuses (dynamic partition
-   overwrite by ``batch_id``), leaving every other delivery untouched.
+2. runs the export reader over all lines of the deliveries it touched, which
+   are its own and those of earlier epochs that had lines of them, and
+3. writes those deliveries' records and load statuses, and then a note that
+   they are finished.  Readers take each delivery from the newest epoch that
+   has finished it; what that replaces stays on disk.
 
 Because a delivery's records are always recomputed from all of its lines,
 late lines are applied to records already reported, repeats never add
 records, and once every line has arrived the records equal a batch read of
-the whole table.  Progress is kept in the stream's checkpoint.
+the whole table.  Epochs, not deliveries, have folders of their own, so the
+number of files does not grow with the number of deliveries.  Progress is
+kept in the stream's checkpoint.
 """
 
 from __future__ import annotations
@@ -31,35 +34,44 @@ LINE_COLUMNS = ("batch_id", "dataset", "file_name", "line_no", "line", "received
 LINE_SCHEMA = "batch_id long, dataset string, file_name string, line_no int, line string, received_at timestamp"
 
 
-def land(batch: DataFrame, path: str, epoch_id: int, partition_col: str) -> None:
-    """Write a micro-batch's lines under ``path/epoch=<id>/<partition_col>=<value>``."""
-    batch.select(*LINE_COLUMNS).write.mode("overwrite").partitionBy(partition_col).parquet(f"{path}/epoch={epoch_id}")
+RECORD_SCHEMA = "batch_id long, dataset string, file_name string, record_no int, cells array<string>, epoch long"
+STATUS_SCHEMA = "batch_id long, dataset string, file_name string, table_name string, status string, rows long, epoch long"
+EPOCH_SCHEMA = "batch_id long, epoch long"
 
 
-def landed_lines(spark: SparkSession, path: str, touched: DataFrame, partition_col: str) -> DataFrame:
-    """All landed lines of the touched deliveries (or datasets).
+def write_epoch(rows: DataFrame, path: str, epoch_id: int) -> None:
+    """Write what a micro-batch has to say; a replay replaces it."""
+    rows.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
-    The keys are semi-joined on the partition column, so Spark can prune the
-    folders of all others at run time.
-    """
-    landed = spark.read.schema(LINE_SCHEMA).parquet(path).select(*LINE_COLUMNS)
-    return landed.join(touched, partition_col, "left_semi")
+
+def land(batch: DataFrame, work_dir: str, epoch_id: int) -> DataFrame:
+    """Write a micro-batch's lines; returns the deliveries (``batch_id``) that they belong to."""
+    spark = batch.sparkSession
+    write_epoch(batch.select(*LINE_COLUMNS), f"{work_dir}/lines", epoch_id)
+    lines = spark.read.schema(LINE_SCHEMA).parquet(f"{work_dir}/lines/epoch={epoch_id}")
+    write_epoch(lines.select("batch_id").distinct(), f"{work_dir}/touched", epoch_id)
+    return spark.read.schema("batch_id long").parquet(f"{work_dir}/touched/epoch={epoch_id}")
 
 
-def _overwrite_by_delivery(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+def landed_lines(spark: SparkSession, work_dir: str, deliveries: DataFrame) -> DataFrame:
+    """All landed lines of some deliveries, from the epochs that have any."""
+    touched = spark.read.schema(EPOCH_SCHEMA).parquet(f"{work_dir}/touched")
+    epochs = touched.join(deliveries, "batch_id", "left_semi").select("epoch").distinct().collect()
+    folders = [f"{work_dir}/lines/epoch={row.epoch}" for row in epochs]
+    return spark.read.schema(LINE_SCHEMA).parquet(*folders).join(deliveries, "batch_id", "left_semi").select(*LINE_COLUMNS)
 
 
 def ingest_batch(batch: DataFrame, epoch_id: int, work_dir: str, spec: tb.DatasetSpec) -> None:
     """Apply one micro-batch of lines (see the module notes)."""
     spark = batch.sparkSession
-    land(batch, f"{work_dir}/lines", epoch_id, "batch_id")
-    touched = batch.select("batch_id").distinct()
-    lines = landed_lines(spark, f"{work_dir}/lines", touched, "batch_id")
-    read = ExportRead(lines)
-    _overwrite_by_delivery(read.cleaned, f"{work_dir}/records")
-    status = tb.load_status(read.export_lines, read.stripped, read.cleaned, spec)
-    _overwrite_by_delivery(status, f"{work_dir}/load_status")
+    touched = land(batch, work_dir, epoch_id)
+    if touched.isEmpty():
+        return
+    read = ExportRead(landed_lines(spark, work_dir, touched))
+    write_epoch(read.scrubbed(), f"{work_dir}/records", epoch_id)
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{work_dir}/records").where(F.col("epoch") == epoch_id)
+    write_epoch(tb.load_status(read.export_lines, read.stripped, records, spec), f"{work_dir}/load_status", epoch_id)
+    write_epoch(touched, f"{work_dir}/finished", epoch_id)
 
 
 def start_ingest(
@@ -72,12 +84,17 @@ def start_ingest(
     return writer.start()
 
 
+def _newest(spark: SparkSession, work_dir: str, table: str, schema: str) -> DataFrame:
+    """Each delivery's rows from the newest epoch that has finished it."""
+    finished = spark.read.schema(EPOCH_SCHEMA).parquet(f"{work_dir}/finished")
+    newest = finished.groupBy("batch_id").agg(F.max("epoch").alias("epoch"))
+    return spark.read.schema(schema).parquet(f"{work_dir}/{table}").join(newest, ["batch_id", "epoch"], "left_semi").drop("epoch")
+
+
 def ingested_records(spark: SparkSession, work_dir: str) -> DataFrame:
     """The records the ingestion has produced so far."""
-    return spark.read.parquet(f"{work_dir}/records").select(
-        F.col("batch_id").cast("long"), "dataset", "file_name", "record_no", "cells"
-    )
+    return _newest(spark, work_dir, "records", RECORD_SCHEMA).select("batch_id", "dataset", "file_name", "record_no", "cells")
 
 
 def ingested_load_status(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{work_dir}/load_status")
+    return _newest(spark, work_dir, "load_status", STATUS_SCHEMA)
