@@ -165,3 +165,26 @@ def scrub_text(c: Column | str) -> Column:
     for step in SCRUB_STEPS[:-1]:
         out = step(out)
     return F.btrim(out, F.lit(ASCII_EDGE_WHITESPACE))
+
+
+# Text without markup or anything but printable ASCII: the scrub changes at most its edges.
+PLAIN_PATTERN = "\\A[ -%'-;=-~]*+\\z"
+ASCII_PATTERN = "\\A[\\x00-\\x7F]*+\\z"
+
+
+def scrub_where_needed(c: Column | str) -> Column:
+    """The same result as ``scrub_text``, without the steps that a text gives nothing to do.
+
+    Missing and plain texts are only looked at, and ASCII texts skip the steps for other characters.
+    """
+    text = _col(c)
+    ascii_only = text
+    for step in SCRUB_STEPS[:-1]:
+        if step not in (normalize_punctuation, strip_non_ascii):
+            ascii_only = step(ascii_only)
+    return (
+        F.when(text.isNull(), F.lit(""))
+        .when(text.rlike(PLAIN_PATTERN), F.btrim(text, F.lit(" ")))
+        .when(text.rlike(ASCII_PATTERN), F.btrim(ascii_only, F.lit(ASCII_EDGE_WHITESPACE)))
+        .otherwise(scrub_text(text))
+    )

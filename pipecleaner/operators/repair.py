@@ -22,9 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_text
+from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_where_needed
 from pipecleaner.session import materialize
-from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_scan_blocks, join_spread
+from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_scan_blocks, in_blocks, join_spread
 
 FILE_KEY = ("batch_id", "file_name")
 MARKER_FILE = "Last_update.csv"
@@ -40,12 +40,6 @@ TRAILING_WHITESPACE = UNICODE_WHITE_SPACE_CHARS + "\x1c\x1d\x1e\x1f"
 DELIMITER = "|"
 
 
-def physical_lines(export_lines: DataFrame) -> DataFrame:
-    """One row per (file, line_no); re-sent copies of a line count once."""
-    cols = ["batch_id", "dataset", "file_name", "line_no", "line"]
-    return export_lines.select(*cols).dropDuplicates(["batch_id", "file_name", "line_no"])
-
-
 def scan_lines(export_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Split every file into logical lines, numbered by ``pos`` from 0.
 
@@ -53,9 +47,14 @@ def scan_lines(export_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> Data
     of a physical line joins the LF that follows it into one break, and a
     break at the very end of the file adds no empty line.
     """
-    p = physical_lines(export_lines).withColumn("_pieces", F.split(F.col("line"), LINE_BREAK_CLASS, -1))
-    p = p.withColumn("_n", F.size("_pieces") - F.when(F.col("line").endswith("\r"), 1).otherwise(0))
-    p = exclusive_prefix_sum(p, FILE_KEY, "line_no", "_n", "_start", "_last", block_size)
+    pieces = F.split(F.col("line"), LINE_BREAK_CLASS, -1)
+    count = F.size(pieces) - F.when(F.col("line").endswith("\r"), 1).otherwise(0)
+    numbered = export_lines.select("batch_id", "dataset", "file_name", "line_no", "line", count.alias("_n"))
+    # re-sent copies of a line count once
+    place = [*FILE_KEY, "_blk", "line_no"]
+    blocks = in_blocks(numbered, FILE_KEY, "line_no", block_size).dropDuplicates(place)
+    numbers = in_blocks(numbered.select(*FILE_KEY, "line_no", "_n"), FILE_KEY, "line_no", block_size).dropDuplicates(place)
+    p = exclusive_prefix_sum(blocks, numbers, FILE_KEY, "line_no", "_n", "_start", "_last").withColumn("_pieces", pieces)
     # no line follows the last one, so its own empty piece moves no other line
     at_end = (F.col("line_no") == F.col("_last")) & ~F.col("line").endswith("\r")
     empty = F.when(at_end & (F.element_at("_pieces", -1) == ""), 1).otherwise(0)
@@ -128,21 +127,23 @@ def reassemble_records(
     shaped = line_shape(lines)
     if expected is None:
         expected = infer_delimiter_count(shaped)
-    shaped = join_spread(shaped, expected.select(*FILE_KEY, "expected"), FILE_KEY, "pos")
-    header = shaped.where(F.col("pos") == 0).select(
+    header = lines.where(F.col("pos") == 0).join(expected.select(*FILE_KEY), list(FILE_KEY), "left_semi").select(
         "batch_id", "dataset", "file_name", F.lit(0).alias("record_no"),
         F.col("pos").alias("first_pos"), F.col("pos").alias("last_pos"), F.col("line").alias("text"),
     )
-    body = shaped.where(F.col("pos") > 0).select(
+    body = join_spread(shaped.where(F.col("pos") > 0), expected.select(*FILE_KEY, "expected"), FILE_KEY, "pos").select(
         "batch_id", "dataset", "file_name",
         (F.col("pos") - 1).alias("_i"),
         (F.col("expected") + 2).alias("_m"),
         F.col("pipes").alias("k"), F.col("ends_with_pipe").alias("f"), F.col("expected").alias("e"),
         "pos", "line",
+        # such a line closes the record it belongs to, however many pipes that held before
+        ((F.col("pipes") > F.col("expected")) | ((F.col("pipes") >= F.col("expected")) & F.col("ends_with_pipe"))).alias("z"),
     )
     keys = ["batch_id", "dataset", "file_name"]
-    blocks = fsm_scan_blocks(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line"], _repair_step, fanouts=fanouts)
-    frags = blocks.select(*keys, F.explode(_fragments(F.col("elements"))).alias("_g")).select(*keys, "_g.*")
+    blocks = fsm_scan_blocks(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line", "z"], _repair_step, fanouts=fanouts, resets="z")
+    # written once, as whole and cut records are taken from it apart
+    frags = materialize(blocks.select(*keys, F.explode(_fragments(F.col("elements"))).alias("_g")).select(*keys, "_g.*"))
     # A fragment that starts its record and ends where the record closes is
     # a whole record; only fragments cut by a block edge are shuffled.
     whole = F.col("opens") & F.col("closes")
@@ -249,7 +250,7 @@ def truncated_records(stripped: DataFrame) -> DataFrame:
 
 def clean_cells(parsed: DataFrame) -> DataFrame:
     """Scrub every cell once (null becomes '')."""
-    return parsed.withColumn("cells", F.transform("cells", lambda c: scrub_text(c)))
+    return parsed.withColumn("cells", F.transform("cells", scrub_where_needed))
 
 
 def read_export(export_lines: DataFrame, fanouts: Sequence[int] | None = None) -> DataFrame:

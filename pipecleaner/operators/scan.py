@@ -51,26 +51,24 @@ def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], order_
     return rows.withColumn("_part", part).join(copies, [*keys, "_part"]).drop("_part")
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], order_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add ``_blk``, the block that a row's order falls into, and bring each block into one task."""
+    return rows.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)).cast("long")).repartition(*keys, "_blk")
+
+
 def exclusive_prefix_sum(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    last_col: str,
-    block_size: int = DEFAULT_BLOCK,
+    blocks: DataFrame, numbers: DataFrame, keys: Sequence[str], order_col: str, value_col: str, out_col: str, last_col: str
 ) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over earlier rows of the same key.
 
-    ``order_col`` must be an integer column, unique within a key; its
-    greatest value in the key is added as ``last_col``.
+    ``blocks`` are rows dealt by :func:`in_blocks`.  ``order_col`` must be an integer column, unique within a key;
+    its greatest value in the key is added as ``last_col``.  ``numbers`` has the same keys, ``_blk``, orders and values
+    without the other columns, so that the totals of the blocks are found without moving whole rows again.
     """
-    keys = list(keys)
-    blk = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
-    d = df.withColumn("_blk", blk)
+    keys = [*keys]
     inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("_local", F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
-    totals = d.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_tot"), F.max(order_col).alias("_top"))
+    d = blocks.withColumn("_local", F.coalesce(F.sum(value_col).over(inner), F.lit(0)))
+    totals = numbers.groupBy(*keys, "_blk").agg(F.sum(value_col).alias("_tot"), F.max(order_col).alias("_top"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys,
@@ -92,7 +90,17 @@ def _apply(fn: Column, a: Column) -> Column:
     return F.struct(hop["st"].alias("st"), (a["c"] + hop["c"]).alias("c"))
 
 
-def _compose_elements(items: Column, m: Column, step: Step) -> Column:
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _compose_elements(items: Column, m: Column, step: Step, resets: str | None = None) -> Column:
+    """Summary of a block: where each entry state leads, and the events on the way.
+
+    ``resets`` names the payload that tells which elements lead every state to the same next state.  From the first of
+    them on, all entry states go the same way, so the rest of the block is followed once instead of once per state.
+    """
     def advance(acc: Column, it: Column) -> Column:
         def one(a: Column) -> Column:
             nxt, emit = step(a["st"], it)
@@ -100,7 +108,20 @@ def _compose_elements(items: Column, m: Column, step: Step) -> Column:
 
         return F.transform(acc, one)
 
-    return F.aggregate(items, _identity(m), advance)
+    if resets is None:
+        return F.aggregate(items, _identity(m), advance)
+    size, reset_at = F.size(items), F.array_position(items[resets], F.lit(True)).cast("int")
+
+    def follow_rest(head: Column) -> Column:
+        rest = F.slice(items, reset_at + 1, size)
+        ends = F.aggregate(rest, F.slice(head, 1, 1), advance)[0]
+        gone = lambda end: F.transform(
+            head, lambda a: F.struct(end["st"].alias("st"), (a["c"] + end["c"] - head[0]["c"]).alias("c"))
+        )
+        return F.when((reset_at == 0) | (reset_at == size), head).otherwise(_bind(ends, gone))
+
+    until = F.slice(items, F.lit(1), F.when(reset_at == 0, size).otherwise(reset_at))
+    return _bind(F.aggregate(until, _identity(m), advance), follow_rest)
 
 
 def _compose_summaries(children: Column, m: Column) -> Column:
@@ -133,6 +154,7 @@ def fsm_scan_blocks(
     initial_state: int = 0,
     fanouts: Sequence[int] = DEFAULT_FANOUTS,
     persist: bool = True,
+    resets: str | None = None,
 ) -> DataFrame:
     """Run a state machine along ``order_col`` within each key, one row per block.
 
@@ -140,7 +162,8 @@ def fsm_scan_blocks(
     ``order_col`` (unique within the key), ``states_col`` (the number of
     machine states for that key, the same on all its rows) and the payload
     columns that ``step`` reads from the element struct.  States are
-    ``0 .. states - 1``.
+    ``0 .. states - 1``.  ``resets`` may name a payload column that tells which
+    elements lead every state to the same next one, which saves following all.
 
     Returns one row per lowest-level block: the keys, ``block``,
     ``exit_state`` and ``elements``, the block's elements in order, each a
@@ -155,7 +178,7 @@ def fsm_scan_blocks(
     level0 = base.groupBy(*keys, "_b").agg(
         F.max(states_col).alias("_m"), F.array_sort(F.collect_list(item)).alias("_items")
     )
-    level0 = level0.withColumn("_fn", _compose_elements(F.col("_items"), F.col("_m"), step))
+    level0 = level0.withColumn("_fn", _compose_elements(F.col("_items"), F.col("_m"), step, resets))
     if persist:
         level0 = level0.persist(StorageLevel.MEMORY_AND_DISK)
 

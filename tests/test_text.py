@@ -42,6 +42,11 @@ def test_scrub_golden_cases(spark):
     assert got == [c[1] for c in SCRUB_CASES]
 
 
+def test_scrub_where_needed_leaves_out_no_step_that_matters(spark):
+    texts = [c[0] for c in SCRUB_CASES] + ["", " ", " plain ", "a\n\n\n\nb", "tab\t", "x\x7f", "\x1fy", "a > b", "a\u2003", "&amp;\u2019"]
+    assert _apply(spark, T.scrub_where_needed, texts) == _apply(spark, T.scrub_text, texts)
+
+
 def test_each_punctuation_character(spark):
     srcs = [s for s, _ in T.PUNCTUATION_REPLACEMENTS]
     assert len(srcs) == 17
