@@ -112,6 +112,22 @@ def _repair_step(state: Column, it: Column) -> tuple[Column, Column]:
     return nxt, starts
 
 
+def record_fragments(shaped: DataFrame, expected: DataFrame, fanouts: Sequence[int] = DEFAULT_FANOUTS) -> DataFrame:
+    """The records behind the header, cut where the scan's blocks end."""
+    body = join_spread(shaped.where(F.col("pos") > 0), expected.select(*FILE_KEY, "expected"), FILE_KEY, "pos").select(
+        "batch_id", "dataset", "file_name",
+        (F.col("pos") - 1).alias("_i"),
+        (F.col("expected") + 2).alias("_m"),
+        F.col("pipes").alias("k"), F.col("ends_with_pipe").alias("f"), F.col("expected").alias("e"),
+        "pos", "line",
+        # such a line closes the record it belongs to, however many pipes that held before
+        ((F.col("pipes") > F.col("expected")) | ((F.col("pipes") >= F.col("expected")) & F.col("ends_with_pipe"))).alias("z"),
+    )
+    keys = ["batch_id", "dataset", "file_name"]
+    blocks = fsm_scan_blocks(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line", "z"], _repair_step, fanouts=fanouts, resets="z")
+    return blocks.select(*keys, F.explode(_fragments(F.col("elements"))).alias("_g")).select(*keys, "_g.*")
+
+
 def reassemble_records(
     lines: DataFrame, expected: DataFrame | None = None, fanouts: Sequence[int] | None = None
 ) -> DataFrame:
@@ -131,19 +147,9 @@ def reassemble_records(
         "batch_id", "dataset", "file_name", F.lit(0).alias("record_no"),
         F.col("pos").alias("first_pos"), F.col("pos").alias("last_pos"), F.col("line").alias("text"),
     )
-    body = join_spread(shaped.where(F.col("pos") > 0), expected.select(*FILE_KEY, "expected"), FILE_KEY, "pos").select(
-        "batch_id", "dataset", "file_name",
-        (F.col("pos") - 1).alias("_i"),
-        (F.col("expected") + 2).alias("_m"),
-        F.col("pipes").alias("k"), F.col("ends_with_pipe").alias("f"), F.col("expected").alias("e"),
-        "pos", "line",
-        # such a line closes the record it belongs to, however many pipes that held before
-        ((F.col("pipes") > F.col("expected")) | ((F.col("pipes") >= F.col("expected")) & F.col("ends_with_pipe"))).alias("z"),
-    )
     keys = ["batch_id", "dataset", "file_name"]
-    blocks = fsm_scan_blocks(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line", "z"], _repair_step, fanouts=fanouts, resets="z")
     # written once, as whole and cut records are taken from it apart
-    frags = materialize(blocks.select(*keys, F.explode(_fragments(F.col("elements"))).alias("_g")).select(*keys, "_g.*"))
+    frags = materialize(record_fragments(shaped, expected, fanouts))
     # A fragment that starts its record and ends where the record closes is
     # a whole record; only fragments cut by a block edge are shuffled.
     whole = F.col("opens") & F.col("closes")

@@ -125,6 +125,9 @@ def test_no_python_in_reader_plan(spark, data_dir):
     shaped = repair.line_shape(repair.scan_lines(el))
     plan = repair.reassemble_records(repair.scan_lines(el), repair.infer_delimiter_count(shaped))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+    # the plan above starts from written fragments, so theirs is looked at too
+    plan = repair.record_fragments(shaped, repair.infer_delimiter_count(shaped))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "Python" not in plan and "ArrowEval" not in plan
 
 
 def test_rows_of_one_file_are_joined_in_many_tasks(spark):
