@@ -7,7 +7,7 @@ in common; a group is everything reachable by links.  No pair is missed:
   Each shingle falls into one block and is XORed into it, so the number of
   blocks in which two sketches differ is at most the symmetric difference of
   the sets, which for a linked pair is at most ``d = (100 - percent) / percent``
-  of either size.
+  of either size, and ``(100 - percent) / (100 + percent)`` of both together.
 * By the pigeonhole principle linked documents then share one of the first
   ``d + 1`` filled blocks in any order common to all.  Blocks made only of
   widespread shingles come last, so boilerplate rarely makes candidates.
@@ -20,6 +20,7 @@ in common; a group is everything reachable by links.  No pair is missed:
 * A block is not paired in full at once.  Its members are first verified
   against the least changed of them; only members still in different groups are
   then compared with one another, by folded sketches while they are joined.
+  Blocks with the same members are compared once.
 
 Texts with equal sets are compared once.  A null or blank text has no
 shingles and stays alone.  Rows that repeat an id count as one document.
@@ -44,7 +45,7 @@ from pipecleaner.session import materialize
 
 SMALL = 64
 SKETCH_WORDS = 32  # 64-bit words of a sketch, at least
-FOLDED_WORDS = 4  # of the same sketch folded
+FOLDED_WORDS = 16  # of the same sketch folded: enough to tell apart most texts of up to 1,000 words while they are joined
 WIDESPREAD_SHARE = 0.001  # of all documents; only orders the blocks and changes no result
 MOST_WIDESPREAD = 100_000
 _NO_ID = 2**63 - 1
@@ -170,6 +171,12 @@ def _listed(width: int):
     return listed
 
 
+def _close(distance: Column, one: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be linked if they differ in ``distance`` shingles or more."""
+    sizes = 100 * F.least(one, other) >= percent * F.greatest(one, other)
+    return sizes & ((100 + percent) * distance <= (100 - percent) * (F.col(one) + F.col(other)))
+
+
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sizes and sketches are as close as those of linked documents."""
     side = lambda name: sketches.select(F.col("id").alias(name), F.struct("n", "sketch").alias(f"{name}_of"))
@@ -185,7 +192,7 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
 
     differ = F.zip_with(level("a_of.sketch"), level("b_of.sketch"), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     distance = F.aggregate(differ, F.lit(0), lambda total, bits: total + bits)
-    return sizes.where(percent * distance <= (100 - percent) * F.least("a_of.n", "b_of.n")).select("a", "b")
+    return sizes.where(_close(distance, "a_of.n", "b_of.n", percent)).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -275,13 +282,23 @@ def _folded(sketches: DataFrame) -> DataFrame:
 
 
 def _apart(members: DataFrame, groups: DataFrame, folded: DataFrame) -> DataFrame:
-    """Members of blocks that still hold several groups, with their own and the block's ``main`` group."""
+    """Members of blocks that still hold several groups, with their own and the block's ``main`` group.
+
+    Of blocks with the same members one is kept: long near copies meet in hundreds of them.
+    """
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("key", "component").count()
-    main = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
+    # sums and not only XOR, in which a repeated id would vanish; halves of a hash cannot overflow their sum
+    name = F.xxhash64("id")
+    sizes = placed.groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("count"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("mixed"),
+        F.sum(F.shiftright(name, 32)).alias("high"), F.sum(name.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"),
+    )
+    blocks = sizes.groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("groups"),
+        F.sum("count").alias("count"), F.bit_xor("mixed").alias("mixed"), F.sum("high").alias("high"), F.sum("low").alias("low"),
     )
-    return materialize(placed.join(main.where("groups > 1").drop("groups"), "key").join(folded, "id"))
+    main = blocks.where("groups > 1").dropDuplicates(["count", "mixed", "high", "low"]).select("key", "main")
+    return materialize(placed.join(main, "key").join(folded, "id"))
 
 
 def _to_hubs(members: DataFrame) -> DataFrame:
@@ -302,8 +319,7 @@ def _still_apart(apart: DataFrame, percent: int) -> DataFrame:
         (F.col("b_component") == F.col("b_main")) | (F.col("a_id") < F.col("b_id"))
     )
     differ = [F.bit_count(F.col(f"a_fold_{i}").bitwiseXOR(F.col(f"b_fold_{i}"))) for i in range(FOLDED_WORDS)]
-    close = percent * reduce(Column.__add__, differ) <= (100 - percent) * F.least("a_n", "b_n")
-    pairs = one.join(other, "key").where(new & close)
+    pairs = one.join(other, "key").where(new & _close(reduce(Column.__add__, differ), "a_n", "b_n", percent))
     return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
 
 

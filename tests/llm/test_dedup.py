@@ -9,7 +9,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from pipecleaner.llm import line_dedup
+from pipecleaner.llm import line_dedup, near_duplicates
 from pipecleaner.llm.components import connected_components
 from pipecleaner.llm.exact_dedup import drop_copies, label_copies
 from pipecleaner.llm.line_dedup import LineIndex
@@ -105,6 +105,27 @@ def test_large_group_of_near_copies(spark, documents):
     assert {r.doc_id for r in kept.collect()} == {g for _, _, g in near_groups(rows, 4, 85)} | {None}
 
 
+def test_copies_with_too_many_changes_are_hardly_compared(spark, documents, monkeypatch):
+    """Texts that share many blocks but no link meet once per set of members, and sketches tell them apart."""
+    rows = []
+    for i in range(20):
+        changed = {4 * i + 80 * k for k in range(5)}
+        rows.append((i, " ".join(f"x{i}-{at}" if at in changed else f"w{at}" for at in range(400))))
+    seen, still_apart = [], near_duplicates._still_apart
+
+    def compared(apart, percent):
+        seen.extend([apart.collect(), still_apart(apart, percent).count()])
+        return still_apart(apart, percent)
+
+    monkeypatch.setattr(near_duplicates, "_still_apart", compared)
+    assert sorted(map(tuple, near_duplicate_groups(documents(rows), 4, 85).collect())) == near_groups(rows, 4, 85)
+    members = defaultdict(list)
+    for row in seen[0]:
+        members[row.key].append(row.id)
+    assert members and len({tuple(sorted(ids)) for ids in members.values()}) == len(members)
+    assert seen[1] < 10
+
+
 def test_exact_copies(spark, documents):
     rows = [(i, f"text {i % 4}" if i < 40 else f"rare {i // 2}") for i in range(60)]
     rows += [(None, "text 1"), (70, None), (71, ""), (72, "x"), (72, "x")]
