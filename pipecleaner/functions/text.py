@@ -13,6 +13,10 @@ naive patterns (``<[^>]+>`` and ``[ \\t]+\\n``) are quadratic on long runs of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -170,21 +174,39 @@ def scrub_text(c: Column | str) -> Column:
 # Text without markup or anything but printable ASCII: the scrub changes at most its edges.
 PLAIN_PATTERN = "\\A[ -%'-;=-~]*+\\z"
 ASCII_PATTERN = "\\A[\\x00-\\x7F]*+\\z"
+# What a text must hold for a step to change it.
+STEP_MARKS = {
+    decode_entities: ("&",),
+    br_to_newline: ("<",),
+    strip_tags: ("<",),
+    normalize_newlines: ("\r",),
+    trim_line_edges: (" \n", "\t\n", "\n ", "\n\t"),
+    collapse_blank_lines: ("\n\n\n",),
+}
+
+
+def _where_marked(c: Column, step: Callable[[Column], Column]) -> Column:
+    """``step`` of the texts that hold one of its marks; ``c`` is computed once."""
+    marked = lambda text: reduce(or_, [text.contains(mark) for mark in STEP_MARKS[step]])
+    return F.transform(F.array(c), lambda text: F.when(marked(text), step(text)).otherwise(text))[0]
 
 
 def scrub_where_needed(c: Column | str) -> Column:
     """The same result as ``scrub_text``, without the steps that a text gives nothing to do.
 
-    Missing and plain texts are only looked at, and ASCII texts skip the steps for other characters.
+    Missing and plain texts are only looked at, ASCII texts skip the steps for other characters, and the other
+    steps are left out where what they look for is not in the text.
     """
     text = _col(c)
-    ascii_only = text
-    for step in SCRUB_STEPS[:-1]:
-        if step not in (normalize_punctuation, strip_non_ascii):
-            ascii_only = step(ascii_only)
+    ascii_only = scrubbed = text
+    for step in SCRUB_STEPS[1:-1]:
+        if step in STEP_MARKS:
+            ascii_only, scrubbed = _where_marked(ascii_only, step), _where_marked(scrubbed, step)
+        else:
+            scrubbed = step(scrubbed)
     return (
         F.when(text.isNull(), F.lit(""))
-        .when(text.rlike(PLAIN_PATTERN), F.btrim(text, F.lit(" ")))
+        .when(text.rlike(PLAIN_PATTERN), F.trim(text))
         .when(text.rlike(ASCII_PATTERN), F.btrim(ascii_only, F.lit(ASCII_EDGE_WHITESPACE)))
-        .otherwise(scrub_text(text))
+        .otherwise(F.btrim(scrubbed, F.lit(ASCII_EDGE_WHITESPACE)))
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_where_needed
 from pipecleaner.session import materialize
-from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_scan_blocks, in_blocks, join_spread
+from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_block_entries, in_blocks, join_spread
 
 FILE_KEY = ("batch_id", "file_name")
 MARKER_FILE = "Last_update.csv"
@@ -32,6 +32,8 @@ MARKER_FILE = "Last_update.csv"
 # Characters a line reader breaks on besides LF (CRLF counts as one break):
 # CR, VT, FF, U+001C, U+001D, U+001E, U+0085, U+2028, U+2029.
 LINE_BREAK_CLASS = "[\\r\\x0B\\f\\x1C\\x1D\\x1E\\x85\\u2028\\u2029]"
+# Anything but the usual characters; a line without it has no break and need not be split.
+UNUSUAL_CHARACTER = "[^ -~\\t\\xA0-\\u2027\\u202A-\\x{10FFFF}]"
 
 # Whitespace removed when a line or record is right-trimmed: the Unicode
 # whitespace set of Python's str.rstrip, which includes U+001C..U+001F.
@@ -47,8 +49,10 @@ def scan_lines(export_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> Data
     of a physical line joins the LF that follows it into one break, and a
     break at the very end of the file adds no empty line.
     """
-    pieces = F.split(F.col("line"), LINE_BREAK_CLASS, -1)
-    count = F.size(pieces) - F.when(F.col("line").endswith("\r"), 1).otherwise(0)
+    whole = ~F.col("line").rlike(UNUSUAL_CHARACTER)
+    cut = F.split(F.col("line"), LINE_BREAK_CLASS, -1)
+    pieces = F.when(whole, F.array("line")).otherwise(cut)
+    count = F.when(whole, 1).otherwise(F.size(cut) - F.when(F.col("line").endswith("\r"), 1).otherwise(0))
     numbered = export_lines.select("batch_id", "dataset", "file_name", "line_no", "line", count.alias("_n"))
     # re-sent copies of a line count once
     place = [*FILE_KEY, "_blk", "line_no"]
@@ -72,7 +76,7 @@ def pipe_count(c: Column) -> Column:
 
 
 def ends_with_pipe(c: Column) -> Column:
-    return F.rtrim(c, F.lit(TRAILING_WHITESPACE)).endswith(DELIMITER)
+    return c.endswith(DELIMITER) | F.rtrim(c, F.lit(TRAILING_WHITESPACE)).endswith(DELIMITER)
 
 
 def line_shape(lines: DataFrame) -> DataFrame:
@@ -124,8 +128,9 @@ def record_fragments(shaped: DataFrame, expected: DataFrame, fanouts: Sequence[i
         ((F.col("pipes") > F.col("expected")) | ((F.col("pipes") >= F.col("expected")) & F.col("ends_with_pipe"))).alias("z"),
     )
     keys = ["batch_id", "dataset", "file_name"]
-    blocks = fsm_scan_blocks(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line", "z"], _repair_step, fanouts=fanouts, resets="z")
-    return blocks.select(*keys, F.explode(_fragments(F.col("elements"))).alias("_g")).select(*keys, "_g.*")
+    blocks = fsm_block_entries(body, keys, "_i", "_m", ["k", "f", "e", "pos", "line", "z"], _repair_step, fanouts=fanouts, resets="z")
+    fragments = _fragments(F.col("items"), F.col("entry_state"), F.col("events_before"))
+    return blocks.select(*keys, F.explode(fragments).alias("_g")).select(*keys, "_g.*")
 
 
 def reassemble_records(
@@ -169,46 +174,52 @@ def reassemble_records(
 _FRAGMENT = "struct<record_no:int,first_pos:int,last_pos:int,text:string,opens:boolean,closes:boolean>"
 
 
-def _fragments(elements: Column) -> Column:
-    """Cut a block's scanned lines into per-record fragments.
+def _fragments(lines: Column, state: Column, records: Column) -> Column:
+    """Cut a block's lines into per-record fragments, in one pass from the block's entry state.
 
-    Consecutive lines with the same record number form one fragment;
-    ``opens`` says the fragment holds its record's first line and
-    ``closes`` that its last line closes the record.
+    ``records`` is the number of records that start before the block.
+    Consecutive lines of the same record form one fragment; ``opens`` says
+    the fragment holds its record's first line and ``closes`` that its last
+    line closes the record.
     """
-    def frag(z: Column, rec: Column, opens: Column, closes: Column) -> Column:
-        return F.struct(
-            rec.alias("record_no"), z["it"]["pos"].alias("first_pos"), z["it"]["pos"].alias("last_pos"),
-            z["it"]["line"].alias("text"), opens.alias("opens"), closes.alias("closes"),
-        )
+    def finished(acc: Column) -> Column:
+        cur = acc["cur"]
+        whole = F.struct(*[cur[name].alias(name) for name in ("record_no", "first_pos", "last_pos", "text", "opens")],
+                         (acc["st"] == 0).alias("closes"))
+        return F.concat(acc["out"], F.array(whole))
 
-    def advance(acc: Column, z: Column) -> Column:
-        st = z["en"]["st"]
+    def advance(acc: Column, it: Column) -> Column:
+        st, cur = acc["st"], acc["cur"]
         opens = st == 0
-        rec = (z["en"]["c"] + F.when(opens, 1).otherwise(0)).cast("int")
-        closes = _repair_step(st, z["it"])[0] == 0
-        cur = acc["cur"]
-        fresh = cur.isNull() | (cur["record_no"] != rec)
+        fresh = opens | cur.isNull()
+        begun = F.struct(
+            (acc["n"] + F.when(opens, 1).otherwise(0)).cast("int").alias("record_no"), it["pos"].alias("first_pos"),
+            it["pos"].alias("last_pos"), it["line"].alias("text"), opens.alias("opens"),
+        )
         grown = F.struct(
             cur["record_no"].alias("record_no"), cur["first_pos"].alias("first_pos"),
-            z["it"]["pos"].alias("last_pos"), F.concat(cur["text"], z["it"]["line"]).alias("text"),
-            cur["opens"].alias("opens"), closes.alias("closes"),
+            it["pos"].alias("last_pos"), F.concat(cur["text"], it["line"]).alias("text"), cur["opens"].alias("opens"),
+        )
+        return F.struct(
+            F.when(it["z"], F.lit(0)).otherwise(_repair_step(st, it)[0]).alias("st"),
+            F.when(opens, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
+            F.when(fresh, begun).otherwise(grown).alias("cur"),
+            F.when(fresh & cur.isNotNull(), finished(acc)).otherwise(acc["out"]).alias("out"),
         )
-        out = F.when(fresh & cur.isNotNull(), F.concat(acc["out"], F.array(cur))).otherwise(acc["out"])
-        return F.struct(out.alias("out"), F.when(fresh, frag(z, rec, opens, closes)).otherwise(grown).alias("cur"))
 
     init = F.struct(
-        F.array().cast(f"array<{_FRAGMENT}>").alias("out"), F.lit(None).cast(_FRAGMENT).alias("cur")
-    )
-    return F.aggregate(
-        elements, init, advance, lambda acc: F.concat(acc["out"], F.array(acc["cur"]))
+        state.alias("st"), records.alias("n"),
+        F.lit(None).cast("struct<record_no:int,first_pos:int,last_pos:int,text:string,opens:boolean>").alias("cur"),
+        F.array().cast(f"array<{_FRAGMENT}>").alias("out"),
     )
+    return F.aggregate(lines, init, advance, finished)
 
 
 def strip_terminator_text(c: Column) -> Column:
     """Right-trim whitespace, then remove exactly one trailing pipe."""
     t = F.rtrim(c, F.lit(TRAILING_WHITESPACE))
-    return F.when(t.endswith(DELIMITER), t.substr(F.lit(1), F.char_length(t) - 1)).otherwise(t)
+    shorter = lambda text: text.substr(F.lit(1), F.char_length(text) - 1)
+    return F.when(c.endswith(DELIMITER), shorter(c)).when(t.endswith(DELIMITER), shorter(t)).otherwise(t)
 
 
 def strip_terminator(records: DataFrame) -> DataFrame:

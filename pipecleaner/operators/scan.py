@@ -144,7 +144,7 @@ def _entries(children: Column, start: Column, follow: Callable[[Column, Column],
     return F.aggregate(children, init, advance)["out"]
 
 
-def fsm_scan_blocks(
+def fsm_block_entries(
     elements: DataFrame,
     keys: Sequence[str],
     order_col: str,
@@ -165,10 +165,9 @@ def fsm_scan_blocks(
     ``0 .. states - 1``.  ``resets`` may name a payload column that tells which
     elements lead every state to the same next one, which saves following all.
 
-    Returns one row per lowest-level block: the keys, ``block``,
-    ``exit_state`` and ``elements``, the block's elements in order, each a
-    struct of ``it`` (``i`` = the order value, plus the payload) and ``en``
-    (``st`` = state before the element, ``c`` = events before it).
+    Returns one row per lowest-level block: the keys, ``block``, ``items``
+    (the block's elements in order, each a struct of ``i``, the order value,
+    and the payload), ``entry_state``, ``events_before`` and ``exit_state``.
     """
     keys = list(keys)
     payload = list(payload_cols)
@@ -212,20 +211,47 @@ def fsm_scan_blocks(
             *keys, F.explode(_entries(F.col("_ch"), start, lambda ch, cur: _apply(ch["fn"], cur))).alias("_e")
         ).select(*keys, F.col("_e.i").alias("_i"), F.col("_e.st").alias("_st"), F.col("_e.c").alias("_c"))
 
-    def follow_item(it: Column, cur: Column) -> Column:
-        nxt, emit = step(cur["st"], it)
-        return F.struct(nxt.alias("st"), (cur["c"] + emit.cast("long")).alias("c"))
-
     joined = level0.join(entries.withColumnRenamed("_i", "_b"), on=[*keys, "_b"], how="inner")
-    start = F.struct(F.col("_st").alias("st"), F.col("_c").alias("c"))
     exit_state = F.col("_fn")[F.col("_st")]["st"]
     return joined.select(
         *keys,
         F.col("_b").alias("block"),
+        F.col("_items").alias("items"),
+        F.col("_st").alias("entry_state"),
+        F.col("_c").alias("events_before"),
         exit_state.alias("exit_state"),
-        F.zip_with(
-            F.col("_items"), _entries(F.col("_items"), start, follow_item), lambda a, b: F.struct(a.alias("it"), b.alias("en"))
-        ).alias("elements"),
+    )
+
+
+def fsm_scan_blocks(
+    elements: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    states_col: str,
+    payload_cols: Sequence[str],
+    step: Step,
+    initial_state: int = 0,
+    fanouts: Sequence[int] = DEFAULT_FANOUTS,
+    persist: bool = True,
+    resets: str | None = None,
+) -> DataFrame:
+    """Run a state machine along ``order_col`` within each key, one row per block, with the state at every element.
+
+    Returns the keys, ``block``, ``exit_state`` and ``elements``, the block's
+    elements in order, each a struct of ``it`` (``i`` = the order value, plus
+    the payload) and ``en`` (``st`` = state before the element, ``c`` =
+    events before it).  See :func:`fsm_block_entries` for the arguments.
+    """
+    def follow_item(it: Column, cur: Column) -> Column:
+        nxt, emit = step(cur["st"], it)
+        return F.struct(nxt.alias("st"), (cur["c"] + emit.cast("long")).alias("c"))
+
+    blocks = fsm_block_entries(elements, keys, order_col, states_col, payload_cols, step, initial_state, fanouts, persist, resets)
+    start = F.struct(F.col("entry_state").alias("st"), F.col("events_before").alias("c"))
+    entered = _entries(F.col("items"), start, follow_item)
+    return blocks.select(
+        *keys, "block", "exit_state",
+        F.zip_with("items", entered, lambda a, b: F.struct(a.alias("it"), b.alias("en"))).alias("elements"),
     )
 
 

@@ -121,14 +121,19 @@ def load_status(
     )
 
 
-def project_contract_cells(records: DataFrame, stripped: DataFrame, spec: DatasetSpec) -> DataFrame:
+def project_contract_cells(
+    records: DataFrame, stripped: DataFrame, spec: DatasetSpec, files: DataFrame | None = None
+) -> DataFrame:
     """Records of configured files reordered to the required columns.
 
     For each required column the cell under the first header field with
     exactly that name is taken; extra columns are dropped.  Files missing a
-    required column drop out (an inner join on the header check).
+    required column drop out (an inner join on the header check), and so do
+    those not in ``files`` (``batch_id, file_name``), if it is given.
     """
     checks = validate_headers(stripped, spec).where(F.size("missing_columns") == 0)
+    if files is not None:
+        checks = checks.join(files, list(FILE_KEY), "left_semi")
     required = spec.required_map()[F.col("file_name")]
     joined = join_spread(records, checks.select(*FILE_KEY, "header"), FILE_KEY, "record_no")
     cells = F.transform(required, lambda c: F.get(F.col("cells"), F.array_position(F.col("header"), c) - 1))

@@ -186,8 +186,8 @@ def contract_records(spark: SparkSession, folder: str) -> DataFrame:
     spec = _spec(spark, folder)
     status = tb.load_status(read.export_lines, read.stripped, read.parsed, spec)
     loaded = status.where(F.col("status") == tb.LOADED).select(*rp.FILE_KEY)
-    projected = tb.project_contract_cells(read.cleaned, read.stripped, spec)
-    return projected.join(loaded, list(rp.FILE_KEY), "left_semi").select("batch_id", "table_name", "record_no", "cells")
+    projected = tb.project_contract_cells(read.scrubbed(*spec.files), read.stripped, spec, loaded)
+    return projected.select("batch_id", "table_name", "record_no", "cells")
 
 
 def nonempty_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,15 @@ def test_load_status_and_header_checks(spark):
     assert checks[2].missing_columns == [] and checks[2].extra_columns == []
 
 
+def test_files_are_chosen_before_their_records_are_joined(spark):
+    rows = _delivery(1, "a", "v1") + _delivery(2, "a", "v2", minutes=60)
+    read = ExportRead(spark.createDataFrame(rows, SCHEMA))
+    files = spark.createDataFrame([(2, "Abilities.csv"), (1, "Datasheets_abilities.csv")], "batch_id long, file_name string")
+    got = tb.project_contract_cells(read.scrubbed(), read.stripped, SPEC, files)
+    found = sorted((r.batch_id, r.table_name, r.record_no) for r in got.collect())
+    assert found == [(1, "datasheets_abilities", 1), (1, "datasheets_abilities", 2), (2, "abilities", 1)]
+
+
 def test_version_is_in_the_second_line_present(spark):
     markers = {1: [(1, "h|"), (2, "V2|"), (5, "V5|")], 2: [(1, "V1|")], 3: [(0, "h|"), (7, " V7 |")], 4: [(3, "h|\rV|x")]}
     rows = [(b, "ds-a", "Last_update.csv", n, line, T0) for b, lines in markers.items() for n, line in lines]
