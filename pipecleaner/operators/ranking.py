@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipecleaner.session import materialize
+from pipecleaner.session import materialize, measured
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -54,6 +54,6 @@ def rank_within(
     )
     earlier = Window.partitionBy(*group_cols).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    out = ranged.join(runs, on=["_task", *group_cols], how="inner")
+    out = ranged.join(measured(runs), on=["_task", *group_cols], how="inner")
     out = out.withColumn(out_col, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("long"))
     return out.drop("_mid", "_task", "_local", "_first", "_offset")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pipecleaner.functions.text import UNICODE_WHITE_SPACE_CHARS, scrub_where_needed
 from pipecleaner.session import materialize
-from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, exclusive_prefix_sum, fsm_block_entries, in_blocks, join_spread
+from pipecleaner.operators.scan import DEFAULT_BLOCK, DEFAULT_FANOUTS, LAST_ORDER, exclusive_prefix_sum, fsm_block_entries, in_blocks, join_spread
 
 FILE_KEY = ("batch_id", "file_name")
 MARKER_FILE = "Last_update.csv"
@@ -91,14 +91,16 @@ def infer_delimiter_count(shaped: DataFrame) -> DataFrame:
 
     Of the body lines that end in a pipe, only those with the header's count
     or one more are evidence; the largest such count wins, so one line with
-    an extra pipe raises the expectation for the whole file.
+    an extra pipe raises the expectation for the whole file.  The file's last
+    position is added as ``LAST_ORDER``.
     """
     agg = shaped.groupBy(*FILE_KEY).agg(
         F.max(F.when(F.col("pos") == 0, F.col("pipes"))).alias("header_pipes"),
         F.collect_set(F.when((F.col("pos") > 0) & F.col("ends_with_pipe"), F.col("pipes"))).alias("_seen"),
+        F.max("pos").alias(LAST_ORDER),
     )
     bump = F.when(F.array_contains("_seen", F.col("header_pipes") + 1), 1).otherwise(0)
-    return agg.select(*FILE_KEY, "header_pipes", (F.col("header_pipes") + bump).cast("int").alias("expected"))
+    return agg.select(*FILE_KEY, "header_pipes", (F.col("header_pipes") + bump).cast("int").alias("expected"), LAST_ORDER)
 
 
 def _repair_step(state: Column, it: Column) -> tuple[Column, Column]:
@@ -116,9 +118,14 @@ def _repair_step(state: Column, it: Column) -> tuple[Column, Column]:
     return nxt, starts
 
 
+def _last_order(per_file: DataFrame) -> list[str]:
+    return [c for c in per_file.columns if c == LAST_ORDER]
+
+
 def record_fragments(shaped: DataFrame, expected: DataFrame, fanouts: Sequence[int] = DEFAULT_FANOUTS) -> DataFrame:
     """The records behind the header, cut where the scan's blocks end."""
-    body = join_spread(shaped.where(F.col("pos") > 0), expected.select(*FILE_KEY, "expected"), FILE_KEY, "pos").select(
+    per_file = expected.select(*FILE_KEY, "expected", *_last_order(expected))
+    body = join_spread(shaped.where(F.col("pos") > 0), per_file, FILE_KEY, "pos").select(
         "batch_id", "dataset", "file_name",
         (F.col("pos") - 1).alias("_i"),
         (F.col("expected") + 2).alias("_m"),
@@ -141,16 +148,18 @@ def reassemble_records(
     ``lines`` are logical lines (``scan_lines``).  ``expected`` optionally
     overrides the inferred pipe count per file (columns ``batch_id,
     file_name, expected``).  Returns ``batch_id, dataset, file_name,
-    record_no, first_pos, last_pos, text``.  ``fanouts`` sets the scan's
-    block sizes.
+    record_no, first_pos, last_pos, text``; headers also have ``LAST_ORDER``,
+    if ``expected`` has it.  ``fanouts`` sets the scan's block sizes.
     """
     fanouts = fanouts or DEFAULT_FANOUTS
     shaped = line_shape(lines)
     if expected is None:
         expected = infer_delimiter_count(shaped)
-    header = lines.where(F.col("pos") == 0).join(expected.select(*FILE_KEY), list(FILE_KEY), "left_semi").select(
+    known = expected.select(*FILE_KEY, *_last_order(expected))
+    header = lines.where(F.col("pos") == 0).join(known, list(FILE_KEY)).select(
         "batch_id", "dataset", "file_name", F.lit(0).alias("record_no"),
         F.col("pos").alias("first_pos"), F.col("pos").alias("last_pos"), F.col("line").alias("text"),
+        *_last_order(known),
     )
     keys = ["batch_id", "dataset", "file_name"]
     # written once, as whole and cut records are taken from it apart
@@ -168,7 +177,7 @@ def reassemble_records(
         *keys, "record_no", "first_pos", "last_pos",
         F.array_join(F.transform("_parts", lambda x: x["text"]), "").alias("text"),
     )
-    return header.unionByName(complete).unionByName(merged)
+    return header.unionByName(complete.unionByName(merged), allowMissingColumns=True)
 
 
 _FRAGMENT = "struct<record_no:int,first_pos:int,last_pos:int,text:string,opens:boolean,closes:boolean>"
@@ -230,10 +239,15 @@ def strip_terminator(records: DataFrame) -> DataFrame:
 def header_fields(stripped: DataFrame) -> DataFrame:
     """Per file: the header's field names (record 0 split on the delimiter)."""
     return stripped.where(F.col("record_no") == 0).select(
-        *FILE_KEY, F.split(F.col("text"), "\\|", -1).alias("header")
+        *FILE_KEY, F.split(F.col("text"), "\\|", -1).alias("header"), *_last_order(stripped)
     )
 
 
+def data_records(stripped: DataFrame) -> DataFrame:
+    """The records that hold data: all but the header and empty ones."""
+    return stripped.where((F.col("record_no") > 0) & (F.col("text") != ""))
+
+
 def parse_delimited(stripped: DataFrame) -> DataFrame:
     """Split every non-empty data record into as many cells as the header has.
 
@@ -241,8 +255,7 @@ def parse_delimited(stripped: DataFrame) -> DataFrame:
     null.  Quotes are ordinary characters and nothing is trimmed.
     """
     headers = header_fields(stripped).withColumn("_nh", F.size("header"))
-    body = stripped.where((F.col("record_no") > 0) & (F.col("text") != ""))
-    body = join_spread(body, headers, FILE_KEY, "record_no")
+    body = join_spread(data_records(stripped), headers, FILE_KEY, "record_no")
     padded = F.concat(F.split(F.col("text"), "\\|", -1), F.array_repeat(F.lit(""), F.col("_nh")))
     cells = F.transform(F.slice(padded, F.lit(1), F.col("_nh")), lambda cell: F.nullif(cell, F.lit("")))
     return body.select("batch_id", "dataset", "file_name", "record_no", cells.alias("cells"))
@@ -251,10 +264,9 @@ def parse_delimited(stripped: DataFrame) -> DataFrame:
 def truncated_records(stripped: DataFrame) -> DataFrame:
     """Data records with more fields than their header, and the dropped surplus."""
     headers = stripped.where(F.col("record_no") == 0).select(
-        *FILE_KEY, (pipe_count(F.col("text")) + 1).alias("header_fields")
+        *FILE_KEY, (pipe_count(F.col("text")) + 1).alias("header_fields"), *_last_order(stripped)
     )
-    body = stripped.where((F.col("record_no") > 0) & (F.col("text") != ""))
-    body = join_spread(body, headers, FILE_KEY, "record_no").withColumn("fields", pipe_count(F.col("text")) + 1)
+    body = join_spread(data_records(stripped), headers, FILE_KEY, "record_no").withColumn("fields", pipe_count(F.col("text")) + 1)
     over = body.where(F.col("fields") > F.col("header_fields"))
     surplus = F.slice(
         F.split(F.col("text"), "\\|", -1), F.col("header_fields") + 1, F.col("fields") - F.col("header_fields")

@@ -28,6 +28,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipecleaner.session import measured
+
 # A step maps (state, element) to (next_state, emitted events).
 Step = Callable[[Column, Column], tuple[Column, Column]]
 
@@ -35,8 +37,10 @@ DEFAULT_BLOCK = 1 << 16
 # Positions are 32-bit integers, so these two levels leave at most 32,768
 # summaries for the sequential pass per key, whatever the key's size.
 DEFAULT_FANOUTS = (64, 1024)
-# Copies of a per-key table that share the rows of one key between them.
+# Copies of a per-key table that share the rows of one key between them, at most.
 SPREAD = 32
+# A column of such a table: no row of the key has a greater order.
+LAST_ORDER = "_last_order"
 
 
 def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
@@ -44,11 +48,17 @@ def join_spread(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], order_
 
     Each key's rows are dealt over ``SPREAD`` join keys by blocks of their
     order, and ``per_key`` is repeated for each, so that a key with most of
-    the rows still reaches many tasks when the join shuffles.
+    the rows still reaches many tasks when the join shuffles.  Where
+    ``per_key`` has ``LAST_ORDER``, keys get only as many copies as they have
+    such blocks.
     """
-    part = F.pmod(F.floor(F.col(order_col) / F.lit(DEFAULT_BLOCK // 16)), F.lit(SPREAD)).cast("int")
-    copies = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-    return rows.withColumn("_part", part).join(copies, [*keys, "_part"]).drop("_part")
+    block = lambda order: F.floor(order / F.lit(DEFAULT_BLOCK // 16))
+    most = F.lit(SPREAD - 1)
+    if LAST_ORDER in per_key.columns:
+        most = F.least(most, block(F.col(LAST_ORDER))).cast("int")
+    copies = per_key.withColumn("_part", F.explode(F.sequence(F.lit(0), most))).drop(LAST_ORDER)
+    part = F.pmod(block(F.col(order_col)), F.lit(SPREAD)).cast("int")
+    return rows.drop(LAST_ORDER).withColumn("_part", part).join(measured(copies), [*keys, "_part"]).drop("_part")
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
@@ -90,7 +100,7 @@ def _apply(fn: Column, a: Column) -> Column:
     return F.struct(hop["st"].alias("st"), (a["c"] + hop["c"]).alias("c"))
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often it is named."""
     return F.transform(F.array(value), use)[0]
 
@@ -118,10 +128,10 @@ def _compose_elements(items: Column, m: Column, step: Step, resets: str | None =
         gone = lambda end: F.transform(
             head, lambda a: F.struct(end["st"].alias("st"), (a["c"] + end["c"] - head[0]["c"]).alias("c"))
         )
-        return F.when((reset_at == 0) | (reset_at == size), head).otherwise(_bind(ends, gone))
+        return F.when((reset_at == 0) | (reset_at == size), head).otherwise(bind(ends, gone))
 
     until = F.slice(items, F.lit(1), F.when(reset_at == 0, size).otherwise(reset_at))
-    return _bind(F.aggregate(until, _identity(m), advance), follow_rest)
+    return bind(F.aggregate(until, _identity(m), advance), follow_rest)
 
 
 def _compose_summaries(children: Column, m: Column) -> Column:

@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pipecleaner.operators.repair import FILE_KEY, header_fields
-from pipecleaner.operators.scan import join_spread
+from pipecleaner.functions.text import scrub_where_needed
+from pipecleaner.operators.repair import FILE_KEY, data_records, header_fields
+from pipecleaner.operators.scan import LAST_ORDER, bind, join_spread
 
 # Load statuses, in the order they are tested.
 UNREADABLE = "unreadable"
@@ -84,6 +85,7 @@ def validate_headers(stripped: DataFrame, spec: DatasetSpec) -> DataFrame:
         "header",
         F.filter(required, lambda c: ~F.array_contains(F.col("header"), c)).alias("missing_columns"),
         F.filter("header", lambda h: ~F.array_contains(required, h)).alias("extra_columns"),
+        *[c for c in heads.columns if c == LAST_ORDER],
     )
 
 
@@ -135,7 +137,8 @@ def project_contract_cells(
     if files is not None:
         checks = checks.join(files, list(FILE_KEY), "left_semi")
     required = spec.required_map()[F.col("file_name")]
-    joined = join_spread(records, checks.select(*FILE_KEY, "header"), FILE_KEY, "record_no")
+    headers = checks.select(*FILE_KEY, "header", *[c for c in checks.columns if c == LAST_ORDER])
+    joined = join_spread(records, headers, FILE_KEY, "record_no")
     cells = F.transform(required, lambda c: F.get(F.col("cells"), F.array_position(F.col("header"), c) - 1))
     return joined.select(
         "batch_id", "dataset", "file_name", table_name_col(F.col("file_name")).alias("table_name"),
@@ -143,6 +146,29 @@ def project_contract_cells(
     )
 
 
+def read_contract_cells(
+    stripped: DataFrame, spec: DatasetSpec, files: DataFrame | None = None, names: Sequence[str] = ()
+) -> DataFrame:
+    """The same rows as ``project_contract_cells`` of all scrubbed records, read straight from ``stripped``.
+
+    Records meet their header once, and only the required columns are scrubbed.  ``names`` may limit the files.
+    """
+    checks = validate_headers(stripped, spec).where(F.size("missing_columns") == 0)
+    if files is not None:
+        checks = checks.join(files, list(FILE_KEY), "left_semi")
+    places = F.transform(spec.required_map()[F.col("file_name")], lambda c: F.array_position("header", c).cast("int"))
+    chosen = data_records(stripped).where(F.col("file_name").isin(list(names or spec.files)))
+    headers = checks.select(*FILE_KEY, places.alias("_places"), *[c for c in checks.columns if c == LAST_ORDER])
+    joined = join_spread(chosen, headers, FILE_KEY, "record_no")
+    required = bind(
+        F.split("text", "\\|", -1), lambda fields: F.transform("_places", lambda place: F.get(fields, place - 1))
+    )
+    return joined.select(
+        "batch_id", "dataset", "file_name", table_name_col(F.col("file_name")).alias("table_name"),
+        "record_no", F.transform(required, scrub_where_needed).alias("cells"),
+    )
+
+
 def table_frame(projected: DataFrame, file_name: str, columns: Sequence[str]) -> DataFrame:
     """One configured table as named columns: ``batch_id, dataset, <columns>``."""
     rows = projected.where(F.col("file_name") == file_name)

@@ -55,13 +55,13 @@ class CatalogInputs:
 
 def catalog_inputs(read: ExportRead, spec: tb.DatasetSpec, files: DataFrame | None = None) -> CatalogInputs:
     """Definitions and links of the deliveries that have loaded both tables; only these two are scrubbed."""
-    status = materialize(tb.load_status(read.export_lines, read.stripped, read.parsed, spec, files))
+    status = materialize(tb.load_status(read.export_lines, read.stripped, read.data, spec, files))
     needed = status.where(F.col("file_name").isin(DEFINITIONS_FILE, LINKS_FILE))
     ready = needed.groupBy("batch_id", "dataset").agg(
         (F.sum(F.when(F.col("status") == tb.LOADED, 1).otherwise(0)) == 2).alias("ready")
     )
     ok = ready.where("ready").select("batch_id")
-    projected = tb.project_contract_cells(read.scrubbed(DEFINITIONS_FILE, LINKS_FILE), read.stripped, spec)
+    projected = tb.read_contract_cells(read.stripped, spec, names=(DEFINITIONS_FILE, LINKS_FILE))
     projected = materialize(projected.join(ok, "batch_id", "left_semi"))
     defs = tb.table_frame(projected, DEFINITIONS_FILE, spec.files.get(DEFINITIONS_FILE, DEFINITION_FIELDS))
     links = tb.table_frame(projected, LINKS_FILE, spec.files.get(LINKS_FILE, LINK_FIELDS))
@@ -142,7 +142,7 @@ def convert_folders(spark: SparkSession, path: str, schemas: DataFrame, out_dir:
     found = read_export_folders(spark, path)
     read = ExportRead(found.lines)
     inputs = catalog_inputs(read, spec, found.files)
-    tb.register_tables(tb.project_contract_cells(read.scrubbed(), read.stripped, spec), inputs.status, spec)
+    tb.register_tables(tb.read_contract_cells(read.stripped, spec), inputs.status, spec)
     catalog, done = converted(inputs)
     return _written(catalog, done, inputs.status, out_dir, ("batch_id",)).drop("dataset")
 

@@ -27,9 +27,9 @@ from pipecleaner.sources.tables import read_table
 
 def load_tables(read: ExportRead, spec: tb.DatasetSpec) -> LoadedTables:
     """The loaded tables of a set of deliveries, written once for all that is built from them."""
-    status = materialize(tb.load_status(read.export_lines, read.stripped, read.parsed, spec))
+    status = materialize(tb.load_status(read.export_lines, read.stripped, read.data, spec))
     loaded = status.where(F.col("status") == tb.LOADED).select("batch_id", "file_name")
-    rows = tb.project_contract_cells(read.scrubbed(*spec.files), read.stripped, spec, loaded)
+    rows = tb.read_contract_cells(read.stripped, spec, loaded)
     return LoadedTables(materialize(rows.drop("record_no")), status, spec)
 
 

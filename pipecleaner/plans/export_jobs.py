@@ -62,6 +62,11 @@ class ExportRead:
     def stripped(self) -> DataFrame:
         return materialize(rp.strip_terminator(self.records))
 
+    @cached_property
+    def data(self) -> DataFrame:
+        """Data records as text, for those who only count them."""
+        return rp.data_records(self.stripped)
+
     @cached_property
     def parsed(self) -> DataFrame:
         return rp.parse_delimited(self.stripped)
@@ -102,7 +107,8 @@ def line_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 def delimiter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Header pipes and the expected pipes of a complete record, per file."""
-    return rp.infer_delimiter_count(rp.line_shape(rp.scan_lines(_lines(spark, folder))))
+    counts = rp.infer_delimiter_count(rp.line_shape(rp.scan_lines(_lines(spark, folder))))
+    return counts.select(*rp.FILE_KEY, "header_pipes", "expected")
 
 
 def repaired_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +148,7 @@ def file_repair_summary(spark: SparkSession, folder: str) -> DataFrame:
             "merged_records"
         )
     )
-    parsed = read.parsed.groupBy(*key).agg(F.count(F.lit(1)).alias("records"))
+    parsed = read.data.groupBy(*key).agg(F.count(F.lit(1)).alias("records"))
     trunc = read.truncated.groupBy(*key).agg(F.count(F.lit(1)).alias("truncated"))
     out = (
         phys.join(logical, key, "left")
@@ -166,7 +172,8 @@ def file_repair_summary(spark: SparkSession, folder: str) -> DataFrame:
 def header_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered configured file's header against its required columns."""
     read = ExportRead(_lines(spark, folder))
-    return tb.validate_headers(read.stripped, _spec(spark, folder))
+    checks = tb.validate_headers(read.stripped, _spec(spark, folder))
+    return checks.select(*rp.FILE_KEY, "header", "missing_columns", "extra_columns")
 
 
 def table_load_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,8 +182,8 @@ def table_load_status(spark: SparkSession, folder: str) -> DataFrame:
     Each configured table can then be queried under its lower-cased name (see ``register_tables``).
     """
     read, spec = ExportRead(_lines(spark, folder)), _spec(spark, folder)
-    status = materialize(tb.load_status(read.export_lines, read.stripped, read.parsed, spec))
-    tb.register_tables(tb.project_contract_cells(read.scrubbed(), read.stripped, spec), status, spec)
+    status = materialize(tb.load_status(read.export_lines, read.stripped, read.data, spec))
+    tb.register_tables(tb.read_contract_cells(read.stripped, spec), status, spec)
     return status.select("batch_id", "dataset", "table_name", "status", "rows")
 
 
@@ -184,9 +191,9 @@ def contract_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records of loaded tables with only their required columns, in order."""
     read = ExportRead(_lines(spark, folder))
     spec = _spec(spark, folder)
-    status = tb.load_status(read.export_lines, read.stripped, read.parsed, spec)
+    status = tb.load_status(read.export_lines, read.stripped, read.data, spec)
     loaded = status.where(F.col("status") == tb.LOADED).select(*rp.FILE_KEY)
-    projected = tb.project_contract_cells(read.scrubbed(*spec.files), read.stripped, spec, loaded)
+    projected = tb.read_contract_cells(read.stripped, spec, loaded)
     return projected.select("batch_id", "table_name", "record_no", "cells")
 
 
@@ -194,7 +201,7 @@ def nonempty_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered configured tables with at least one record, and their size."""
     read = ExportRead(_lines(spark, folder))
     spec = _spec(spark, folder)
-    rows = read.parsed.where(F.col("file_name").isin(list(spec.files)))
+    rows = read.data.where(F.col("file_name").isin(list(spec.files)))
     counts = rows.groupBy(*rp.FILE_KEY).agg(F.count(F.lit(1)).alias("rows"))
     return counts.select("batch_id", tb.table_name_col(F.col("file_name")).alias("table_name"), "rows")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -80,3 +81,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession, fallback_prefix="pipecleaner-checkpoint-")
     return df.checkpoint(eager=True)
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """Keep a table that is joined with a much larger one, so that Spark plans the join by its real size.
+
+    Estimates make a table as large as what it was derived from, and then all rows of the larger one are shuffled,
+    even if the table is small enough to be sent to every task.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import models
 from pipecleaner.operators import repair
 from repaired import check_records, checked_records
-from pipecleaner.operators.scan import join_spread
+from pipecleaner.operators.scan import LAST_ORDER, join_spread
 
 # Worked repair cases: physical lines of one file and the expected rows.
 CASES = [
@@ -144,3 +144,21 @@ def test_rows_of_one_file_are_joined_in_many_tasks(spark):
             spark.conf.set(name, value)
     counts = [r["count"] for r in joined]
     assert sum(counts) == 600_000 and len(counts) > 1 and max(counts) < 400_000
+
+
+def test_files_get_copies_by_their_size_for_a_join(spark):
+    rows = spark.range(100_000).select(F.when(F.col("id") < 10, "small").otherwise("large").alias("file"), F.col("id").alias("pos"))
+    per_file = spark.createDataFrame([("small", 9), ("large", 99_999)], f"file string, {LAST_ORDER} int")
+    assert join_spread(rows, per_file, ["file"], "pos").count() == 100_000
+    # the large file's rows are claimed to end early, so those behind find no copy
+    short = per_file.withColumn(LAST_ORDER, F.lit(9))
+    assert join_spread(rows.where("pos < 100000"), short, ["file"], "pos").count() == 4096
+
+
+def test_records_are_not_shuffled_for_a_small_table_of_headers(spark):
+    lines = _lines_df(spark, [c[1] for c in CASES])
+    stripped = repair.strip_terminator(repair.reassemble_records(repair.scan_lines(lines))).checkpoint()
+    parsed = repair.parse_delimited(stripped)
+    parsed.collect()
+    plan = parsed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan.split("InMemoryRelation")[0]
