@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pipecleaner.operators.documents import LoadedTables
-from pipecleaner.session import materialize
+from pipecleaner.session import materialize, measured
 
 #: The word or single other character that a name, or the text at a place where one can start, begins with.
 FIRST_WORD = "[a-z0-9]+|[^a-z0-9]"
@@ -71,10 +71,10 @@ def link_names(texts: DataFrame, names: DataFrame) -> DataFrame:
 
     Names are lower-case.  Texts and names are ASCII, as scrubbed cells are.
     """
-    names = names.select("dataset", "name").distinct()
+    names = measured(names.select("dataset", "name").distinct())
     word = F.regexp_extract("name", f"^(?:{FIRST_WORD})", 0)
-    lengths = names.groupBy("dataset", word.alias("word")).agg(F.collect_set(F.length("name")).alias("lengths"))
-    longest = names.groupBy("dataset").agg(F.max(F.length("name")).alias("longest"))
+    lengths = measured(names.groupBy("dataset", word.alias("word")).agg(F.collect_set(F.length("name")).alias("lengths")))
+    longest = measured(names.groupBy("dataset").agg(F.max(F.length("name")).alias("longest")))
     texts = materialize(texts.withColumn("text_no", F.monotonically_increasing_id()))
     places = texts.join(longest, "dataset").select("dataset", "text_no", F.lower("text").alias("text"), "longest")
     taken = F.udf(_taken, "array<struct<start:int,name:string>>", useArrow=True)
