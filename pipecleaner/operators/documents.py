@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecleaner.operators import tables as tb
+from pipecleaner.session import measured
 
 #: Columns that name a row of another file by its ``id``, whichever file they stand in.
 REFERENCES = {
@@ -186,13 +187,12 @@ def delivery_changes(tables: LoadedTables, arrivals: DataFrame) -> DataFrame:
     sets = rows.distinct().groupBy("batch_id", "table_name", "key_value").agg(
         F.struct(F.count(F.lit(1)).alias("rows"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two")).alias("held")
     )
-    side = lambda batch, name: sets.withColumnRenamed("batch_id", batch).join(steps, [batch, "table_name"]).select(
-        "dataset", "batch_id", "previous_batch_id", "table_name", "key_value",
-        *[(F.col("held") if n == name else F.lit(None).cast(sets.schema["held"].dataType)).alias(n) for n in ("before", "after")],
-    )
-    both = side("previous_batch_id", "before").union(side("batch_id", "after"))
+    # each set is read once, whether its delivery is the later one of a step, the earlier one, or both in turn
+    sides = F.array(*[F.struct(F.col(batch).alias("holder"), F.lit(name).alias("side")) for batch, name in (("previous_batch_id", "before"), ("batch_id", "after"))])
+    sides = measured(steps.select("*", F.inline(sides)))
+    held = lambda name: F.max(F.when(F.col("side") == name, F.col("held"))).alias(name)
     key = ["dataset", "batch_id", "previous_batch_id", "table_name", "key_value"]
-    met = both.groupBy(*key).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    met = sets.withColumnRenamed("batch_id", "holder").join(sides, ["holder", "table_name"]).groupBy(*key).agg(held("before"), held("after"))
     change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
     return met.where("NOT (before <=> after)").select(
         *key, change.alias("change"),
