@@ -9,7 +9,7 @@ from pipecleaner.operators import tables as tb
 from pipecleaner.operators.catalog import CONTENT_KEY, GENERATED_ID_OFFSET
 from pipecleaner.operators.documents import LoadedTables
 from pipecleaner.operators.ranking import rank_within
-from pipecleaner.session import materialize
+from pipecleaner.session import materialize, measured
 
 
 def record_history(tables: LoadedTables, arrivals: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def record_history(tables: LoadedTables, arrivals: DataFrame) -> DataFrame:
     )
     held = (
         tables.rows.select("dataset", "batch_id", "table_name", F.concat_ws("|", "cells").alias("record"))
-        .join(versions, ["batch_id", "table_name"])
+        .join(measured(versions), ["batch_id", "table_name"])
         .groupBy("dataset", "table_name", "record")
         .agg(F.array_sort(F.collect_set("version")).alias("held"))
     )
