@@ -62,7 +62,7 @@ def extend_ability_ids(
     """
     of = lambda file, names: [tables.cell(file, name).alias(name) for name in names]
     delivery = F.struct("arrived_at", "batch_id").alias("delivery")
-    rows = tables.rows.join(arrivals.select("batch_id", "arrived_at"), "batch_id")
+    rows = tables.rows.join(measured(arrivals.select("batch_id", "arrived_at")), "batch_id")
     links = rows.where((F.col("file_name") == links_file) & (tables.cell(links_file, "ability_id") == ""))
     seen = links.select("dataset", *of(links_file, CONTENT_KEY), F.lit(None).cast("long").alias("number"), delivery.alias("first"), delivery.alias("last"))
     shared = rows.where(F.col("file_name") == definitions_file).select("dataset", *of(definitions_file, ["id"])).where("id RLIKE '^[1-9][0-9]{8,}$'")
